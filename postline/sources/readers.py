@@ -35,15 +35,19 @@ def read_record_stream(
     *,
     max_files_per_trigger: int | None = None,
     file_format: str = "parquet",
+    file_glob: str | None = None,
 ) -> DataFrame:
-    """Treat a landing folder (or glob) of record files as a stream.
+    """Treat a landing folder of record files as a stream.
 
     The envelope schema is given explicitly and never inferred.  The file
     source remembers in the query checkpoint which files it has read, so every
     file is read once across restarts, and files added later arrive in later
-    micro-batches.  ``max_files_per_trigger`` bounds the size of one batch.
+    micro-batches.  ``file_glob`` keeps only matching file names (for a folder
+    shared with other tables); ``max_files_per_trigger`` bounds one batch.
     """
     reader = spark.readStream.schema(ENVELOPE_SCHEMA).format(file_format)
+    if file_glob is not None:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path)
