@@ -32,6 +32,7 @@ from postline.operators import (
     unread_records,
 )
 from postline.operators.cleaning import DEAD_LETTER_COLUMNS, POST_COLUMNS, clean_decoded
+from postline.operators.layout import spread
 from postline.plans.tables import feed_records, offset_commits, topic_partitions
 from postline.plans.workspace import fresh_dir
 from postline.sources.envelope import decode_envelope
@@ -44,7 +45,7 @@ PREVIEW_ROWS = 10
 
 
 def _decoded(spark: SparkSession, folder: str) -> DataFrame:
-    return decode(feed_records(spark, folder))
+    return decode(spread(feed_records(spark, folder)))
 
 
 # -- records and payloads ---------------------------------------------------
@@ -132,13 +133,13 @@ def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokens(spark: SparkSession, folder: str) -> DataFrame:
     """One row per space-separated token of every raw payload, with its position."""
-    return tokenize(
-        feed_records(spark, folder), "value", ["topic", "partition", "offset"], with_position=True
-    )
+    records = feed_records(spark, folder).select("topic", "partition", "offset", "value")
+    return tokenize(spread(records), "value", ["topic", "partition", "offset"], with_position=True)
 
 
 def _raw_words(spark: SparkSession, folder: str) -> DataFrame:
-    return tokenize(feed_records(spark, folder), "value", ["timestamp"])
+    records = feed_records(spark, folder).select("timestamp", "value")
+    return tokenize(spread(records), "value", ["timestamp"])
 
 
 def word_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,7 +197,7 @@ def resume_from_committed_offsets(
     """
     latest = latest_commits(offset_commits(spark, folder))
     pending = unread_records(feed_records(spark, folder), latest, group)
-    return clean_decoded(decode(pending)).select(*POST_COLUMNS)
+    return clean_decoded(decode(spread(pending))).select(*POST_COLUMNS)
 
 
 def advance_committed_offsets(spark: SparkSession, folder: str) -> DataFrame:

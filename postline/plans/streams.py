@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postline.plans.tables import FEED_RECORDS
+from postline.operators.layout import partitions_of, target_partitions
+from postline.plans.tables import FEED_RECORDS, feed_records
 from postline.plans.workspace import fresh_dir
 from postline.sources.readers import read_record_stream
 from postline.streaming import (
@@ -45,6 +46,16 @@ def record_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_record_stream(spark, folder, file_glob=f"{FEED_RECORDS}.parquet")
 
 
+def narrow_source_spread(spark: SparkSession, folder: str) -> int | None:
+    """Tasks to spread window-job batches over when the files scan narrowly.
+
+    A folder of few large row groups scans as fewer tasks than there are
+    cores; its batches are then dealt round-robin before tokenizing.
+    """
+    scan = feed_records(spark, folder)
+    return None if partitions_of(scan) >= target_partitions(scan) else target_partitions(scan)
+
+
 def drain(query: StreamingQuery) -> None:
     """Wait until the query has processed all available input, then stop it.
 
@@ -153,13 +164,15 @@ def _windows(spark: SparkSession, folder: str, name: str, counts_of) -> DataFram
 def sliding_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Raw token counts over 100 s windows every 10 s, each emitted once when closed."""
     return _windows(spark, folder, "sliding_word_count_stream",
-                    lambda s: windowed_word_counts(s, WINDOW_LENGTH, WINDOW_SLIDE))
+                    lambda s: windowed_word_counts(s, WINDOW_LENGTH, WINDOW_SLIDE,
+                                                   spread_to=narrow_source_spread(spark, folder)))
 
 
 def word_counts_per_second_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Raw token counts per one-second interval, each emitted once when closed."""
     return _windows(spark, folder, "word_counts_per_second_stream",
-                    lambda s: windowed_word_counts(s, "1 second"))
+                    lambda s: windowed_word_counts(s, "1 second",
+                                                   spread_to=narrow_source_spread(spark, folder)))
 
 
 def message_rate_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,7 +184,8 @@ def message_rate_stream(spark: SparkSession, folder: str) -> DataFrame:
 def window_preview_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most frequent raw tokens of every window as it closes."""
     run = fresh_dir(spark, "window_preview_stream")
-    counts = windowed_word_counts(record_stream(spark, folder), WINDOW_LENGTH, WINDOW_SLIDE)
+    counts = windowed_word_counts(record_stream(spark, folder), WINDOW_LENGTH, WINDOW_SLIDE,
+                                  spread_to=narrow_source_spread(spark, folder))
     finish(start_window_preview(counts, f"{run}/preview", f"{run}/checkpoint", trigger=AVAILABLE_NOW))
     return _read(spark, f"{run}/preview")
 
@@ -179,7 +193,8 @@ def window_preview_stream(spark: SparkSession, folder: str) -> DataFrame:
 def sliding_word_counts_update_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Window counts emitted as they change; returns the last value per window and word."""
     run = fresh_dir(spark, "sliding_word_counts_update_stream")
-    counts = windowed_word_counts(record_stream(spark, folder), WINDOW_LENGTH, WINDOW_SLIDE)
+    counts = windowed_word_counts(record_stream(spark, folder), WINDOW_LENGTH, WINDOW_SLIDE,
+                                  spread_to=narrow_source_spread(spark, folder))
     finish(start_window_updates(counts, f"{run}/updates", f"{run}/checkpoint", trigger=AVAILABLE_NOW))
     return latest_updates(spark.read.parquet(f"{run}/updates"))
 

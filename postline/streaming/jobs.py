@@ -24,6 +24,7 @@ from postline.functions.time import parse_seconds, window_end_seconds
 from postline.operators.cleaning import DEAD_LETTER_COLUMNS, POST_COLUMNS, clean_decoded
 from postline.operators.counts import top_words
 from postline.operators.decode import decode_posts, rejected
+from postline.operators.layout import spread
 from postline.operators.text import tokenize
 from postline.sources.envelope import decode_envelope
 from postline.sources.readers import select_topics
@@ -103,8 +104,12 @@ def start_batch_sink(
     name: str | None = None,
 ) -> StreamingQuery:
     """Clean every micro-batch and hand the clean posts to a caller's ``fn``."""
-    posts = clean_decoded(decode_posts(records), lang=lang).select(*POST_COLUMNS)
-    return start_for_each_batch(posts, fn, checkpoint, trigger=trigger, name=name)
+
+    def clean_then_hand_over(batch: DataFrame, batch_id: int) -> None:
+        posts = clean_decoded(decode_posts(spread(batch)), lang=lang).select(*POST_COLUMNS)
+        fn(posts, batch_id)
+
+    return start_for_each_batch(records, clean_then_hand_over, checkpoint, trigger=trigger, name=name)
 
 
 def start_clean_stream(
@@ -128,7 +133,7 @@ def start_clean_stream(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_posts(batch).persist()
+        decoded = decode_posts(spread(batch)).persist()
         try:
             write_batch(clean_decoded(decoded, lang=lang).select(*POST_COLUMNS), clean_path, batch_id)
             write_batch(rejected(decoded).select(*DEAD_LETTER_COLUMNS), dead_letter_path, batch_id)
@@ -170,6 +175,7 @@ def windowed_word_counts(
     delay: str | int = 0,
     clean: bool = False,
     ts: str = "timestamp",
+    spread_to: int | None = None,
 ) -> DataFrame:
     """Streaming word counts per event-time window: ``window_end, word, n``.
 
@@ -177,9 +183,13 @@ def windowed_word_counts(
     of clean post text instead, which bounds state to real words.  The
     watermark trails the greatest event time by ``delay``; in append mode a
     window is emitted once, complete, when the watermark passes its end.
+    ``spread_to`` deals each micro-batch round-robin over that many tasks
+    before tokenizing, for sources whose batches arrive as few partitions.
     """
     length_s = parse_seconds(length)
     slide_s = parse_seconds(slide) if slide is not None else length_s
+    if spread_to:
+        records = records.repartition(spread_to)
     stream, shift_s = _event_time(records, ts, slide_s, parse_seconds(delay))
     if clean:
         posts = clean_decoded(decode_posts(stream))
@@ -283,7 +293,7 @@ def start_clean_and_count(
     counter = PaneWindowCounter(f"{checkpoint.rstrip('/')}/windows", length, slide, delay)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = spread(batch).persist()
         decoded = decode_posts(batch).persist()
         try:
             write_batch(clean_decoded(decoded).select(*POST_COLUMNS), clean_path, batch_id)
