@@ -21,6 +21,7 @@ from postline.plans.tables import FEED_RECORDS, feed_records
 from postline.plans.workspace import fresh_dir
 from postline.sources.readers import read_record_stream
 from postline.streaming import (
+    ARRIVAL_TIME,
     AVAILABLE_NOW,
     LIVE_TRIGGER,
     drop_batch_column,
@@ -205,3 +206,17 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return updates.groupBy("window_end", "word").agg(last)
 
 
+
+
+def arrival_time_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw token counts over 100 s windows of the receiver's clock.
+
+    Rows are windowed by the processing time of the micro-batch that read
+    them, as a receiver groups by batch arrival.  Counts are emitted as they
+    change (update mode); the result is the last value per window and word.
+    """
+    run = fresh_dir(spark, "arrival_time_word_counts")
+    counts = windowed_word_counts(record_stream(spark, folder), WINDOW_LENGTH, WINDOW_SLIDE, ts=ARRIVAL_TIME,
+                                  spread_to=narrow_source_spread(spark, folder))
+    finish(start_window_updates(counts, f"{run}/updates", f"{run}/checkpoint", trigger=AVAILABLE_NOW))
+    return latest_updates(spark.read.parquet(f"{run}/updates"))

@@ -1,6 +1,7 @@
 """Checkpointed Structured Streaming jobs and their sinks."""
 
 from postline.streaming.jobs import (
+    ARRIVAL_TIME,
     AVAILABLE_NOW,
     LIVE_TRIGGER,
     start_batch_sink,
@@ -19,6 +20,7 @@ from postline.streaming.panes import PaneWindowCounter
 from postline.streaming.sinks import batch_path, drop_batch_column, idempotent_writer, write_batch
 
 __all__ = [
+    "ARRIVAL_TIME",
     "AVAILABLE_NOW",
     "LIVE_TRIGGER",
     "PaneWindowCounter",

@@ -157,7 +157,14 @@ EPOCH_GUARD_SECONDS = 86_400
 _EVENT = "__event_time"
 
 
+#: Pass as ``ts`` to window on arrival: the processing time of each micro-batch.
+ARRIVAL_TIME = "__arrival"
+
+
 def _event_time(stream: DataFrame, ts: str, slide_s: int, delay_s: int) -> tuple[DataFrame, int]:
+    if ts == ARRIVAL_TIME:
+        # every row of a micro-batch gets that batch's processing time
+        return stream.withColumn(_EVENT, F.current_timestamp()).withWatermark(_EVENT, f"{delay_s} seconds"), 0
     shift_s = -(-EPOCH_GUARD_SECONDS // slide_s) * slide_s
     shifted = F.timestamp_micros(F.unix_micros(F.col(ts)) + F.lit(shift_s * 1_000_000))
     return stream.withColumn(_EVENT, shifted).withWatermark(_EVENT, f"{delay_s} seconds"), shift_s
@@ -185,6 +192,8 @@ def windowed_word_counts(
     window is emitted once, complete, when the watermark passes its end.
     ``spread_to`` deals each micro-batch round-robin over that many tasks
     before tokenizing, for sources whose batches arrive as few partitions.
+    With ``ts=ARRIVAL_TIME`` rows are windowed by when their micro-batch ran
+    (the receiver's clock) instead of by record time.
     """
     length_s = parse_seconds(length)
     slide_s = parse_seconds(slide) if slide is not None else length_s
@@ -279,6 +288,7 @@ def start_clean_and_count(
     length: str | int = "100 seconds",
     slide: str | int = "10 seconds",
     delay: str | int = 0,
+    late_path: str | None = None,
     trigger: str = LIVE_TRIGGER,
     name: str | None = None,
 ) -> StreamingQuery:
@@ -289,6 +299,11 @@ def start_clean_and_count(
     per closed window.  Window state lives in the checkpoint folder next to
     the source offsets (see :class:`PaneWindowCounter`), and every output is
     written per batch id, so a restart loses and repeats nothing.
+
+    ``late_path`` adds a fourth output: the records that arrived behind the
+    watermark (``topic, partition, offset, timestamp, watermark,
+    closed_windows``), which the window counts leave out of their closed
+    windows.
     """
     counter = PaneWindowCounter(f"{checkpoint.rstrip('/')}/windows", length, slide, delay)
 
@@ -298,6 +313,12 @@ def start_clean_and_count(
         try:
             write_batch(clean_decoded(decoded).select(*POST_COLUMNS), clean_path, batch_id)
             write_batch(rejected(decoded).select(*DEAD_LETTER_COLUMNS), dead_letter_path, batch_id)
+            if late_path is not None:
+                late = counter.late_rows(
+                    batch.select("topic", "partition", "offset", "timestamp"),
+                    counter.previous_mark(batch.sparkSession, batch_id),
+                )
+                write_batch(late, late_path, batch_id)
             words = tokenize(batch, "value", ["timestamp"])
             counter.advance(batch, words, batch_id, lambda w: write_batch(w, windows_path, batch_id))
         finally:
