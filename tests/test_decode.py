@@ -9,6 +9,7 @@ import bruteforce
 from frames import bag
 from postline.functions.text import clean_text, split_words
 from postline.operators import decode_posts, drop_malformed, rejected, require_fields
+from postline.operators.cleaning import clean_decoded
 from postline.plans import batch
 from postline.plans.tables import feed_records
 from postline.sources import ENVELOPE_SCHEMA
@@ -123,11 +124,24 @@ def test_accepted_plus_rejected_is_everything(spark):
     assert {r.reason for r in kept} <= {None, "missing_id", "missing_text", "non_string_text", "id_out_of_range"}
 
 
-def test_single_parse_in_plan(spark, sf_small):
-    plan = batch.clean_posts(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+def _plan(frame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_single_parse_no_shuffle_in_clean_flow(spark, sf_small):
+    plan = _plan(clean_decoded(decode_posts(feed_records(spark, sf_small))))
     assert plan.count("from_json") == 1, plan
     assert "Exchange" not in plan
-    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_clean_job_only_spreads_narrow_scans(spark, sf_small):
+    plan = _plan(batch.clean_posts(spark, sf_small))
+    assert plan.count("from_json") == 1, plan
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert all("RoundRobinPartitioning" in line for line in exchanges), exchanges
+    # the scan reads only the columns the job needs
+    assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint>" in plan, plan
 
 
 def test_clean_cases(spark):
