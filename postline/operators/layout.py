@@ -23,15 +23,18 @@ def partitions_of(frame: DataFrame) -> int:
     return frame.rdd.getNumPartitions()
 
 
-def spread(frame: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread(frame: DataFrame, min_partitions: int | None = None, basis: DataFrame | None = None) -> DataFrame:
     """Round-robin ``frame`` when it has fewer partitions than ``min_partitions``.
 
     ``min_partitions`` defaults to the cluster's default parallelism.
+    ``basis`` is the scan whose partition count decides (default: ``frame``
+    itself); pass it when ``frame`` is a join or aggregate of that scan, so
+    the decision only plans a file listing and never runs a query stage.
     Streaming frames are returned unchanged.
     """
     if frame.isStreaming:
         return frame
     wanted = min_partitions or target_partitions(frame)
-    if partitions_of(frame) >= wanted:
+    if partitions_of(basis if basis is not None else frame) >= wanted:
         return frame
     return frame.repartition(wanted)

@@ -112,14 +112,16 @@ def english_clean_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rendered_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every clean post as its printed line ``(id,text)``.
+    """Every clean post as its printed line ``(id,text)``, written to a text sink.
 
-    All lines are written to a text sink.  Clean text may hold newlines, so
-    the sink cannot be read back line by line; the lines are returned as
-    computed.
+    Clean text may hold newlines, so a text sink cannot be read back line by
+    line.  The lines are computed once into a Parquet table, the text sink is
+    written from it, and the table is returned.
     """
-    lines = render_records(clean_decoded(_decoded(spark, folder)))
-    lines.write.text(fresh_dir(spark, "rendered_records"))
+    run = fresh_dir(spark, "rendered_records")
+    render_records(clean_decoded(_decoded(spark, folder))).write.parquet(f"{run}/lines")
+    lines = spark.read.parquet(f"{run}/lines")
+    lines.write.text(f"{run}/text")
     return lines
 
 
@@ -196,8 +198,9 @@ def resume_from_committed_offsets(
     payloads are never parsed.
     """
     latest = latest_commits(offset_commits(spark, folder))
-    pending = unread_records(feed_records(spark, folder), latest, group)
-    return clean_decoded(decode(spread(pending))).select(*POST_COLUMNS)
+    records = feed_records(spark, folder)
+    pending = unread_records(records, latest, group)
+    return clean_decoded(decode(spread(pending, basis=records))).select(*POST_COLUMNS)
 
 
 def advance_committed_offsets(spark: SparkSession, folder: str) -> DataFrame:
