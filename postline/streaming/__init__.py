@@ -3,13 +3,16 @@
 from postline.streaming.jobs import (
     ARRIVAL_TIME,
     AVAILABLE_NOW,
+    INGEST_METRICS,
     LIVE_TRIGGER,
+    observe_ingest,
     start_batch_sink,
     start_clean_and_count,
     start_clean_stream,
     start_dead_letter_stream,
     start_for_each_batch,
     start_record_stream,
+    start_rendered_stream,
     start_window_counts,
     start_window_preview,
     start_window_updates,
@@ -22,6 +25,7 @@ from postline.streaming.sinks import batch_path, drop_batch_column, idempotent_w
 __all__ = [
     "ARRIVAL_TIME",
     "AVAILABLE_NOW",
+    "INGEST_METRICS",
     "LIVE_TRIGGER",
     "PaneWindowCounter",
     "batch_path",
@@ -32,7 +36,9 @@ __all__ = [
     "start_clean_stream",
     "start_dead_letter_stream",
     "start_for_each_batch",
+    "observe_ingest",
     "start_record_stream",
+    "start_rendered_stream",
     "start_window_counts",
     "start_window_preview",
     "start_window_updates",

@@ -25,7 +25,7 @@ from postline.operators.cleaning import DEAD_LETTER_COLUMNS, POST_COLUMNS, clean
 from postline.operators.counts import top_words
 from postline.operators.decode import decode_posts, rejected
 from postline.operators.layout import spread
-from postline.operators.text import tokenize
+from postline.operators.text import render_records, tokenize
 from postline.sources.envelope import decode_envelope
 from postline.sources.readers import select_topics
 from postline.streaming.panes import PaneWindowCounter
@@ -140,7 +140,42 @@ def start_clean_stream(
         finally:
             decoded.unpersist()
 
-    return start_for_each_batch(records, write, checkpoint, trigger=trigger, name=name)
+    return start_for_each_batch(observe_ingest(records), write, checkpoint, trigger=trigger, name=name)
+
+
+#: Name of the per-batch metrics reported in ``query.lastProgress["observedMetrics"]``.
+INGEST_METRICS = "ingest"
+
+
+def observe_ingest(records: DataFrame) -> DataFrame:
+    """Report per micro-batch how many records arrived and how many had no payload.
+
+    The counts are computed while the batch is read, with no extra pass, and
+    appear in the query's progress under :data:`INGEST_METRICS`.
+    """
+    return records.observe(
+        INGEST_METRICS,
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("value").isNull()).alias("null_payloads"),
+    )
+
+
+def start_rendered_stream(
+    records: DataFrame,
+    path: str,
+    checkpoint: str,
+    *,
+    lang: str | None = None,
+    trigger: str = LIVE_TRIGGER,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Write every clean post as its printed line ``(id,text)`` to text files.
+
+    No limit, order or truncation: every line of every batch is written,
+    exactly once through the file sink's commit log.
+    """
+    lines = render_records(clean_decoded(decode_posts(records), lang=lang))
+    return _start(_to_files(lines, path, "text"), checkpoint, trigger, name)
 
 
 # -- windowed counts ------------------------------------------------------------

@@ -167,3 +167,30 @@ def test_kafka_options():
     assert opts["maxOffsetsPerTrigger"] == "1000"
     with pytest.raises(ValueError):
         kafka_options("b:9092", [])
+
+
+def test_rendered_stream_writes_every_line(spark, sf_small, tmp_path):
+    from postline.streaming import start_rendered_stream
+
+    out, ckpt = str(tmp_path / "lines"), str(tmp_path / "checkpoint")
+    source = read_record_stream(spark, sf_small, file_glob="feed_records.parquet")
+    finish(start_rendered_stream(source, out, ckpt, trigger=AVAILABLE_NOW))
+    text = "".join(path.read_text(encoding="utf-8") for path in sorted((tmp_path / "lines").glob("part-*")))
+    expected = [r.line for r in batch.rendered_records(spark, sf_small).collect()]
+    assert len(text) == sum(len(line) + 1 for line in expected)
+    for line in expected:
+        assert line + "\n" in text
+
+
+def test_clean_stream_reports_ingest_metrics(spark, sf_small, tmp_path):
+    from postline.streaming import INGEST_METRICS
+
+    posts, dead, ckpt = (str(tmp_path / p) for p in ("posts", "dead", "checkpoint"))
+    source = read_record_stream(spark, sf_small, file_glob="feed_records.parquet")
+    query = start_clean_stream(source, posts, dead, ckpt, trigger=AVAILABLE_NOW)
+    finish(query)
+    reported = [p["observedMetrics"][INGEST_METRICS] for p in query.recentProgress
+                if INGEST_METRICS in p.get("observedMetrics", {})]
+    total = feed_records(spark, sf_small)
+    assert sum(m["records"] for m in reported) == total.count()
+    assert sum(m["null_payloads"] for m in reported) == total.where(F.col("value").isNull()).count()
