@@ -57,6 +57,15 @@ def narrow_source_spread(spark: SparkSession, folder: str) -> int | None:
     return None if partitions_of(scan) >= target_partitions(scan) else target_partitions(scan)
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """State tasks for windowed jobs: one per core of the cluster.
+
+    Streaming aggregations are not coalesced adaptively, so a session default
+    sized for large batch shuffles would leave most state tasks nearly empty.
+    """
+    return spark.sparkContext.defaultParallelism
+
+
 def drain(query: StreamingQuery) -> None:
     """Wait until the query has processed all available input, then stop it.
 
@@ -158,7 +167,8 @@ def clean_and_count_stream(spark: SparkSession, folder: str) -> DataFrame:
 def _windows(spark: SparkSession, folder: str, name: str, counts_of) -> DataFrame:
     run = fresh_dir(spark, name)
     counts = counts_of(record_stream(spark, folder))
-    finish(start_window_counts(counts, f"{run}/windows", f"{run}/checkpoint", trigger=AVAILABLE_NOW))
+    finish(start_window_counts(counts, f"{run}/windows", f"{run}/checkpoint", trigger=AVAILABLE_NOW,
+                               state_partitions=state_partitions(spark)))
     return _read(spark, f"{run}/windows")
 
 
@@ -187,7 +197,8 @@ def window_preview_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = fresh_dir(spark, "window_preview_stream")
     counts = windowed_word_counts(record_stream(spark, folder), WINDOW_LENGTH, WINDOW_SLIDE,
                                   spread_to=narrow_source_spread(spark, folder))
-    finish(start_window_preview(counts, f"{run}/preview", f"{run}/checkpoint", trigger=AVAILABLE_NOW))
+    finish(start_window_preview(counts, f"{run}/preview", f"{run}/checkpoint", trigger=AVAILABLE_NOW,
+                                state_partitions=state_partitions(spark)))
     return _read(spark, f"{run}/preview")
 
 
@@ -196,7 +207,8 @@ def sliding_word_counts_update_stream(spark: SparkSession, folder: str) -> DataF
     run = fresh_dir(spark, "sliding_word_counts_update_stream")
     counts = windowed_word_counts(record_stream(spark, folder), WINDOW_LENGTH, WINDOW_SLIDE,
                                   spread_to=narrow_source_spread(spark, folder))
-    finish(start_window_updates(counts, f"{run}/updates", f"{run}/checkpoint", trigger=AVAILABLE_NOW))
+    finish(start_window_updates(counts, f"{run}/updates", f"{run}/checkpoint", trigger=AVAILABLE_NOW,
+                                state_partitions=state_partitions(spark)))
     return latest_updates(spark.read.parquet(f"{run}/updates"))
 
 
@@ -218,5 +230,6 @@ def arrival_time_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     run = fresh_dir(spark, "arrival_time_word_counts")
     counts = windowed_word_counts(record_stream(spark, folder), WINDOW_LENGTH, WINDOW_SLIDE, ts=ARRIVAL_TIME,
                                   spread_to=narrow_source_spread(spark, folder))
-    finish(start_window_updates(counts, f"{run}/updates", f"{run}/checkpoint", trigger=AVAILABLE_NOW))
+    finish(start_window_updates(counts, f"{run}/updates", f"{run}/checkpoint", trigger=AVAILABLE_NOW,
+                                state_partitions=state_partitions(spark)))
     return latest_updates(spark.read.parquet(f"{run}/updates"))

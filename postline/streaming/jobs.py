@@ -41,11 +41,33 @@ def _with_trigger(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
     return writer.trigger(processingTime=trigger)
 
 
-def _start(writer: DataStreamWriter, checkpoint: str, trigger: str, name: str | None) -> StreamingQuery:
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def _start(
+    writer: DataStreamWriter,
+    checkpoint: str,
+    trigger: str,
+    name: str | None,
+    *,
+    frame: DataFrame | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     writer = _with_trigger(writer.option("checkpointLocation", checkpoint), trigger)
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    if state_partitions is None or frame is None:
+        return writer.start()
+    # A stateful query takes its state partition count from the session when
+    # it first starts and keeps it in its checkpoint; the query runs on a
+    # copy of the session made by start(), so the setting is restored after.
+    spark = frame.sparkSession
+    previous = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, previous)
 
 
 def _to_files(frame: DataFrame, path: str, file_format: str = "parquet") -> DataStreamWriter:
@@ -264,9 +286,16 @@ def start_window_counts(
     *,
     trigger: str = LIVE_TRIGGER,
     name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Emit each window once, complete, when the watermark passes its end."""
-    return _start(_to_files(counts, path), checkpoint, trigger, name)
+    """Emit each window once, complete, when the watermark passes its end.
+
+    ``state_partitions`` sets how many tasks hold the window state; it is
+    fixed when the query first starts (default: the session's shuffle
+    partitions).
+    """
+    return _start(_to_files(counts, path), checkpoint, trigger, name,
+                  frame=counts, state_partitions=state_partitions)
 
 
 def start_window_updates(
@@ -276,6 +305,7 @@ def start_window_updates(
     *,
     trigger: str = LIVE_TRIGGER,
     name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Emit the changed window counts of every micro-batch (update mode).
 
@@ -288,7 +318,7 @@ def start_window_updates(
         write_batch(batch, path, batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write)
-    return _start(writer, checkpoint, trigger, name)
+    return _start(writer, checkpoint, trigger, name, frame=counts, state_partitions=state_partitions)
 
 
 def start_window_preview(
@@ -299,6 +329,7 @@ def start_window_preview(
     n: int = 10,
     trigger: str = LIVE_TRIGGER,
     name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """The ``n`` most frequent words of every window as it closes.
 
@@ -310,7 +341,7 @@ def start_window_preview(
         write_batch(top_words(batch, n), path, batch_id)
 
     writer = counts.writeStream.outputMode("append").foreachBatch(write)
-    return _start(writer, checkpoint, trigger, name)
+    return _start(writer, checkpoint, trigger, name, frame=counts, state_partitions=state_partitions)
 
 
 def start_clean_and_count(
