@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postline.operators.joins import broadcast_if_small
+from postline.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 PARTITION_KEY = ["topic", "partition"]
 GROUP_KEY = ["group_id", "topic", "partition"]
@@ -56,7 +56,9 @@ def _at_or_after(records: DataFrame, positions: DataFrame, name: str) -> DataFra
     return records.join(positions, cond, "inner").drop("_p_topic", "_p_partition")
 
 
-def unread_records(records: DataFrame, latest: DataFrame, group: str) -> DataFrame:
+def unread_records(
+    records: DataFrame, latest: DataFrame, group: str, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
     """Records a consumer group has not committed yet, for a restart.
 
     Each partition starts at the group's committed ``next_offset``; a
@@ -65,12 +67,14 @@ def unread_records(records: DataFrame, latest: DataFrame, group: str) -> DataFra
     record columns are returned unchanged, repeated rows kept.
     """
     positions = broadcast_if_small(
-        _positions(latest.where(F.col("group_id") == F.lit(group)), "_p_from")
+        _positions(latest.where(F.col("group_id") == F.lit(group)), "_p_from"), max_broadcast_rows
     )
     return _at_or_after(records, positions, "_p_from").drop("group_id", "_p_from")
 
 
-def consumer_backlog(latest: DataFrame, records: DataFrame) -> DataFrame:
+def consumer_backlog(
+    latest: DataFrame, records: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
     """Distinct offsets at or after each group's committed position.
 
     ``group_id, topic, partition, committed, pending``; one row per committed
@@ -79,7 +83,7 @@ def consumer_backlog(latest: DataFrame, records: DataFrame) -> DataFrame:
     offset itself, so no partition lands on one task) before the join.
     """
     offsets = records.select(*PARTITION_KEY, "offset").distinct()
-    positions = broadcast_if_small(_positions(latest, "committed"))
+    positions = broadcast_if_small(_positions(latest, "committed"), max_broadcast_rows)
     pending = (
         _at_or_after(offsets, positions, "committed")
         .groupBy("group_id", *PARTITION_KEY)
@@ -119,7 +123,9 @@ def advance_commits(latest: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def offset_continuity(records: DataFrame, partitions: DataFrame) -> DataFrame:
+def offset_continuity(
+    records: DataFrame, partitions: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
     """Validate a read of the log, per topic partition that has records.
 
     ``first_offset``/``last_offset`` bound the offsets read, ``records`` counts
@@ -128,7 +134,7 @@ def offset_continuity(records: DataFrame, partitions: DataFrame) -> DataFrame:
     partition's earliest retained offset (0 when it is not listed).
     """
     per_offset = records.groupBy(*PARTITION_KEY, "offset").agg(F.count(F.lit(1)).alias("copies"))
-    starts = broadcast_if_small(partitions.select(*PARTITION_KEY, "log_start_offset"))
+    starts = broadcast_if_small(partitions.select(*PARTITION_KEY, "log_start_offset"), max_broadcast_rows)
     joined = per_offset.join(starts, PARTITION_KEY, "left")
     below = F.when(F.col("offset") < F.col("log_start_offset"), 1).otherwise(0)
     agg = joined.groupBy(*PARTITION_KEY).agg(

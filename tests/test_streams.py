@@ -194,3 +194,15 @@ def test_clean_stream_reports_ingest_metrics(spark, sf_small, tmp_path):
     total = feed_records(spark, sf_small)
     assert sum(m["records"] for m in reported) == total.count()
     assert sum(m["null_payloads"] for m in reported) == total.where(F.col("value").isNull()).count()
+
+
+def test_state_partitions_are_set_per_query(spark, sf_small, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    source = read_record_stream(spark, sf_small, file_glob="feed_records.parquet")
+    counts = windowed_word_counts(source, "1 second")
+    query = start_window_counts(counts, str(tmp_path / "w"), str(tmp_path / "c"), trigger=AVAILABLE_NOW,
+                                state_partitions=3)
+    finish(query)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    used = {op["numShufflePartitions"] for p in query.recentProgress for op in p["stateOperators"]}
+    assert used == {3}
