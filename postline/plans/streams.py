@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postline.operators.layout import partitions_of, target_partitions
-from postline.plans.tables import FEED_RECORDS, feed_records
+from postline.plans.tables import FEED_RECORDS, feed_records, table_path
 from postline.plans.workspace import fresh_dir
-from postline.sources.readers import read_record_stream
+from postline.sources.readers import read_table_stream
 from postline.streaming import (
     ARRIVAL_TIME,
     AVAILABLE_NOW,
@@ -43,8 +43,8 @@ WINDOW_SLIDE = "10 seconds"
 
 
 def record_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's record files as a stream with the explicit envelope schema."""
-    return read_record_stream(spark, folder, file_glob=f"{FEED_RECORDS}.parquet")
+    """The folder's record table as a stream with the explicit envelope schema."""
+    return read_table_stream(spark, table_path(folder, FEED_RECORDS))
 
 
 def narrow_source_spread(spark: SparkSession, folder: str) -> int | None:

@@ -53,6 +53,26 @@ def read_record_stream(
     return reader.load(path)
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder on its file system (local, HDFS, object store)."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory()
+
+
+def read_table_stream(spark: SparkSession, table_path: str, **options) -> DataFrame:
+    """Stream the record files of one table, stored as a folder or as one file.
+
+    A folder (the usual layout of a Spark table) is the landing folder
+    itself; a single file is streamed from its parent folder, keeping only
+    that file name.
+    """
+    if is_directory(spark, table_path):
+        return read_record_stream(spark, table_path, **options)
+    parent, _, name = table_path.rstrip("/").rpartition("/")
+    return read_record_stream(spark, parent or ".", file_glob=name, **options)
+
+
 def kafka_options(
     bootstrap_servers: str,
     topics: Sequence[str],

@@ -206,3 +206,17 @@ def test_state_partitions_are_set_per_query(spark, sf_small, tmp_path):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     used = {op["numShufflePartitions"] for p in query.recentProgress for op in p["stateOperators"]}
     assert used == {3}
+
+
+def test_table_stream_reads_file_or_folder_layout(spark, sf_small, tmp_path):
+    from postline.sources import read_table_stream
+    from postline.streaming import start_record_stream
+
+    folder_table = str(tmp_path / "table" / "feed_records.parquet")
+    feed_records(spark, sf_small).repartition(3).write.parquet(folder_table)
+    counts = []
+    for path in (f"{sf_small}/feed_records.parquet", folder_table):
+        out = str(tmp_path / f"out{len(counts)}")
+        finish(start_record_stream(read_table_stream(spark, path), out, out + "_ckpt", trigger=AVAILABLE_NOW))
+        counts.append(spark.read.parquet(out).count())
+    assert counts == [feed_records(spark, sf_small).count()] * 2
