@@ -4,8 +4,10 @@ A commit says "group G has consumed every offset below ``next_offset`` of
 this topic partition".  The commit log is a history, not a state: commits
 may go back (a reset), repeat, or share a commit time.  The current position
 is the commit with the greatest ``commit_time``, ties going to the greatest
-``next_offset``; it is found with a ``max`` over a struct, which Spark
-aggregates map-side like any other ``max`` - no sort, no window.
+``next_offset``; it is found with a ``max`` over a struct, one aggregation
+with a map-side partial stage instead of a ranking window over the whole
+log.  (A struct buffer makes Spark pick its sort-based aggregate; the
+commit log is small next to the records, so that sort is cheap.)
 
 Joins between the (large) record table and per-partition positions use a
 broadcast of the positions only after :func:`broadcast_if_small` has proven
