@@ -25,7 +25,7 @@ from postline.operators.offsets import (
     offset_continuity,
     unread_records,
 )
-from postline.operators.quality import reject_reason_counts
+from postline.operators.quality import reject_reason_counts, repeated_posts
 from postline.operators.text import normalize_text, render_records, tokenize
 
 __all__ = [
@@ -47,6 +47,7 @@ __all__ = [
     "offset_continuity",
     "reject_reason_counts",
     "rejected",
+    "repeated_posts",
     "render_records",
     "require_fields",
     "spread_panes",

@@ -26,6 +26,7 @@ from postline.operators import (
     reject_reason_counts as reason_counts,
     rejected,
     render_records,
+    repeated_posts,
     require_fields,
     tokenize,
     top_words,
@@ -130,6 +131,11 @@ def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reason_counts(_decoded(spark, folder))
 
 
+def replayed_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted posts delivered more than once, with delivery count and time span."""
+    return repeated_posts(_decoded(spark, folder))
+
+
 # -- raw word counts -----------------------------------------------------------
 
 
@@ -235,6 +241,7 @@ __all__ = [
     "reject_reason_counts",
     "rejected_messages",
     "rendered_records",
+    "replayed_posts",
     "required_fields",
     "required_fields_strict",
     "resume_from_committed_offsets",
