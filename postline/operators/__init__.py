@@ -17,6 +17,7 @@ from postline.operators.decode import (
     require_fields,
 )
 from postline.operators.joins import broadcast_if_small, has_at_most
+from postline.operators.layout import spread
 from postline.operators.offsets import (
     advance_commits,
     consumer_backlog,
@@ -50,6 +51,7 @@ __all__ = [
     "repeated_posts",
     "render_records",
     "require_fields",
+    "spread",
     "spread_panes",
     "tokenize",
     "top_words",
