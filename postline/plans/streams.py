@@ -233,3 +233,20 @@ def arrival_time_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     finish(start_window_updates(counts, f"{run}/updates", f"{run}/checkpoint", trigger=AVAILABLE_NOW,
                                 state_partitions=state_partitions(spark)))
     return latest_updates(spark.read.parquet(f"{run}/updates"))
+
+
+__all__ = [
+    "arrival_time_word_counts",
+    "batch_sink_records",
+    "clean_and_count_stream",
+    "clean_post_stream",
+    "dead_letter_stream",
+    "english_post_stream",
+    "message_rate_stream",
+    "read_topic_stream",
+    "record_files_stream",
+    "sliding_word_count_stream",
+    "sliding_word_counts_update_stream",
+    "window_preview_stream",
+    "word_counts_per_second_stream",
+]
