@@ -80,14 +80,18 @@ def consumer_backlog(
     """Distinct offsets at or after each group's committed position.
 
     ``group_id, topic, partition, committed, pending``; one row per committed
-    group and partition, ``pending`` 0 when nothing is left.  Repeated records
-    count once: offsets are de-duplicated (a map-side combined shuffle on the
-    offset itself, so no partition lands on one task) before the join.
+    group and partition, ``pending`` 0 when nothing is left.  Records below a
+    group's position are dropped by the (map-side, broadcast) join first, so
+    only the unconsumed tail of the log is shuffled; repeated records then
+    count once through a de-duplication keyed by the offset itself, which
+    spreads even a partition holding most of the log over all tasks.
     """
-    offsets = records.select(*PARTITION_KEY, "offset").distinct()
+    offsets = records.select(*PARTITION_KEY, "offset")
     positions = broadcast_if_small(_positions(latest, "committed"), max_broadcast_rows)
     pending = (
         _at_or_after(offsets, positions, "committed")
+        .select("group_id", *PARTITION_KEY, "offset")
+        .distinct()
         .groupBy("group_id", *PARTITION_KEY)
         .agg(F.count(F.lit(1)).alias("pending"))
     )
