@@ -220,3 +220,16 @@ def test_table_stream_reads_file_or_folder_layout(spark, sf_small, tmp_path):
         finish(start_record_stream(read_table_stream(spark, path), out, out + "_ckpt", trigger=AVAILABLE_NOW))
         counts.append(spark.read.parquet(out).count())
     assert counts == [feed_records(spark, sf_small).count()] * 2
+
+
+def test_window_state_keeps_only_recent_versions(spark, tmp_path):
+    from postline.streaming import PaneWindowCounter
+
+    counter = PaneWindowCounter(str(tmp_path / "state"), retain=2)
+    for batch_id, t in enumerate([1, 15, 30, 45]):
+        rows = [(None, bytearray(b"a b"), "posts", 0, batch_id, BASE + dt.timedelta(seconds=t), 0)]
+        records = spark.createDataFrame(rows, ENVELOPE_SCHEMA)
+        words = records.select("timestamp", F.explode(F.split(F.col("value").cast("string"), " ")).alias("word"))
+        counter.advance(records, words, batch_id, lambda w: w.collect())
+    kept = sorted(p.name for p in (tmp_path / "state" / "panes").iterdir())
+    assert kept == ["batch_id=2", "batch_id=3"]
