@@ -72,9 +72,12 @@ def count_words_sliding(
 
 
 def spread_panes(panes: DataFrame, length_s: int, slide_s: int) -> DataFrame:
-    """Sum ``pane_end, word, n`` pane counts into sliding-window counts."""
-    last = F.col("pane_end") + F.lit((length_s // slide_s - 1) * slide_s)
-    ends = F.sequence(F.col("pane_end"), last, F.lit(slide_s).cast("bigint"))
+    """Sum ``pane_end, word, n`` pane counts into sliding-window counts.
+
+    A pane ending at ``p`` belongs to the windows ending at ``p``,
+    ``p + slide``, ... ``p + length - slide``.
+    """
+    ends = F.array(*[F.col("pane_end") + F.lit(k * slide_s) for k in range(length_s // slide_s)])
     spread = panes.select(F.explode(ends).alias("window_end"), "word", "n")
     return spread.groupBy("window_end", "word").agg(F.sum("n").cast("bigint").alias("n"))
 
