@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs whose result SQL can state exactly.
+"""DuckDB SQL stating the result of every job that SQL can state exactly.
 
 Each constant is a DuckDB query over the tables registered as views under
 their names (``feed_records``, ``offset_commits``, ``topic_partitions``).  The

@@ -1,4 +1,4 @@
-"""Batch jobs against their reference SQL, run by DuckDB on the same tables."""
+"""Batch jobs against the SQL stating their results, run by DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pytest
 
 from frames import bag, diff, duckdb_rows, spark_rows
 from postline.plans import batch
-from postline.plans import reference_sql as sql
+from postline.plans import result_sql as sql
 
 CASES = {
     "message_envelope": (batch.message_envelope, sql.MESSAGE_ENVELOPE_SQL),
@@ -26,7 +26,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, name):
+def test_matches_result_sql(spark, request, which, name):
     folder = request.getfixturevalue(which)
     job, query = CASES[name]
     actual = job(spark, folder)
@@ -36,7 +36,7 @@ def test_matches_reference_sql(spark, request, which, name):
 
 
 @pytest.mark.parametrize("name", ["sliding_word_counts", "consumer_backlog", "window_preview"])
-def test_matches_reference_sql_medium(spark, sf_medium, name):
+def test_matches_result_sql_medium(spark, sf_medium, name):
     job, query = CASES[name]
     expected = bag(duckdb_rows(sf_medium, query))
     got = bag(spark_rows(job(spark, sf_medium)))

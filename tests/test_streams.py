@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from frames import bag, duckdb_rows, spark_rows
-from postline.plans import batch, reference_sql
+from postline.plans import batch, result_sql
 from postline.plans.tables import feed_records
 from postline.sources import ENVELOPE_SCHEMA, kafka_options, read_record_stream
 from postline.streaming import (
@@ -94,7 +94,7 @@ def test_one_read_job_matches_batch_results(spark, sf_small, tmp_path):
 
     assert bag(spark_rows(read(posts))) == bag(spark_rows(batch.clean_posts(spark, sf_small)))
     assert bag(spark_rows(read(dead))) == bag(spark_rows(batch.rejected_messages(spark, sf_small)))
-    expected = bag(duckdb_rows(sf_small, reference_sql.CLOSED_SLIDING_WORD_COUNTS_SQL))
+    expected = bag(duckdb_rows(sf_small, result_sql.CLOSED_SLIDING_WORD_COUNTS_SQL))
     assert bag(spark_rows(read(windows), ["window_end", "word", "n"])) == expected
 
 
