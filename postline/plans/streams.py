@@ -179,6 +179,17 @@ def sliding_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
                                                    spread_to=narrow_source_spread(spark, folder)))
 
 
+def clean_sliding_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean-text word counts over 100 s windows every 10 s, each emitted once when closed.
+
+    Counting the words of clean post text rather than raw payload tokens
+    keeps the window state to real words (no ids, links or JSON syntax).
+    """
+    return _windows(spark, folder, "clean_sliding_word_count_stream",
+                    lambda s: windowed_word_counts(s, WINDOW_LENGTH, WINDOW_SLIDE, clean=True,
+                                                   spread_to=narrow_source_spread(spark, folder)))
+
+
 def word_counts_per_second_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Raw token counts per one-second interval, each emitted once when closed."""
     return _windows(spark, folder, "word_counts_per_second_stream",
@@ -240,6 +251,7 @@ __all__ = [
     "batch_sink_records",
     "clean_and_count_stream",
     "clean_post_stream",
+    "clean_sliding_word_count_stream",
     "dead_letter_stream",
     "english_post_stream",
     "message_rate_stream",
