@@ -17,14 +17,19 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 
 
+def as_instant(ts: Column) -> Column:
+    """``ts`` as a ``TIMESTAMP``; a ``TIMESTAMP_NTZ`` column is read in the session time zone."""
+    return ts.cast("timestamp")
+
+
 def epoch_micros(ts: Column) -> Column:
-    return F.unix_micros(ts)
+    return F.unix_micros(as_instant(ts))
 
 
 def interval_end(ts: Column, seconds: int = 1) -> Column:
     """End, in epoch seconds, of the ``seconds``-long interval holding ``ts``."""
     # unix_seconds floors (it is -1 for 1969-12-31 23:59:59.999)
-    whole = F.unix_seconds(ts)
+    whole = F.unix_seconds(as_instant(ts))
     if seconds == 1:
         return whole + F.lit(1).cast("bigint")
     return (F.floor(whole / F.lit(seconds)) + 1) * F.lit(seconds).cast("bigint")

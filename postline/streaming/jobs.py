@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from postline.functions.time import parse_seconds, window_end_seconds
+from postline.functions.time import epoch_micros, parse_seconds, window_end_seconds
 from postline.operators.cleaning import DEAD_LETTER_COLUMNS, POST_COLUMNS, clean_decoded
 from postline.operators.counts import top_words
 from postline.operators.decode import decode_posts, rejected
@@ -223,7 +223,7 @@ def _event_time(stream: DataFrame, ts: str, slide_s: int, delay_s: int) -> tuple
         # every row of a micro-batch gets that batch's processing time
         return stream.withColumn(_EVENT, F.current_timestamp()).withWatermark(_EVENT, f"{delay_s} seconds"), 0
     shift_s = -(-EPOCH_GUARD_SECONDS // slide_s) * slide_s
-    shifted = F.timestamp_micros(F.unix_micros(F.col(ts)) + F.lit(shift_s * 1_000_000))
+    shifted = F.timestamp_micros(epoch_micros(F.col(ts)) + F.lit(shift_s * 1_000_000))
     return stream.withColumn(_EVENT, shifted).withWatermark(_EVENT, f"{delay_s} seconds"), shift_s
 
 

@@ -69,3 +69,15 @@ def test_has_at_most_and_spread(spark):
     assert spread(narrow, 4).rdd.getNumPartitions() == 4
     wide = frame.repartition(6)
     assert spread(wide, 4) is wide
+
+
+def test_time_zone_free_timestamps_are_accepted(spark):
+    from postline.operators import count_words_sliding
+
+    frame = spark.createDataFrame(
+        [(dt.datetime(2026, 3, 2, 3, 0, 5), "a")], "ts timestamp_ntz, word string"
+    )
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    rows = count_words_sliding(frame, ts="ts").collect()
+    base = int(dt.datetime(2026, 3, 2, 3, tzinfo=UTC).timestamp())
+    assert sorted(r.window_end - base for r in rows) == list(range(10, 101, 10))
