@@ -10,17 +10,35 @@ left alone: moving raw payloads through a shuffle would only cost time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def target_partitions(frame: DataFrame) -> int:
     """The number of tasks that keeps every core of the cluster busy."""
-    return frame.sparkSession.sparkContext.defaultParallelism
+    return session_parallelism(frame.sparkSession)
 
 
-def partitions_of(frame: DataFrame) -> int:
-    """Partitions of a static frame's physical plan (plans it, runs nothing)."""
-    return frame.rdd.getNumPartitions()
+def session_parallelism(spark: SparkSession) -> int:
+    """The cluster's default parallelism (its cores, for most cluster managers).
+
+    Sessions without a local SparkContext (Spark Connect) fall back to the
+    session's shuffle partition count.
+    """
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def partitions_of(frame: DataFrame) -> int | None:
+    """Partitions of a static frame's physical plan (plans it, runs nothing).
+
+    None where the session cannot tell (Spark Connect has no RDDs).
+    """
+    try:
+        return frame.rdd.getNumPartitions()
+    except Exception:
+        return None
 
 
 def spread(frame: DataFrame, min_partitions: int | None = None, basis: DataFrame | None = None) -> DataFrame:
@@ -35,6 +53,7 @@ def spread(frame: DataFrame, min_partitions: int | None = None, basis: DataFrame
     if frame.isStreaming:
         return frame
     wanted = min_partitions or target_partitions(frame)
-    if partitions_of(basis if basis is not None else frame) >= wanted:
+    have = partitions_of(basis if basis is not None else frame)
+    if have is None or have >= wanted:
         return frame
     return frame.repartition(wanted)

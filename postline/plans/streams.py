@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postline.operators.layout import partitions_of, target_partitions
+from postline.operators.layout import partitions_of, session_parallelism, target_partitions
 from postline.plans.tables import FEED_RECORDS, feed_records, table_path
 from postline.plans.workspace import fresh_dir
 from postline.sources.readers import read_table_stream
@@ -54,7 +54,8 @@ def narrow_source_spread(spark: SparkSession, folder: str) -> int | None:
     cores; its batches are then dealt round-robin before tokenizing.
     """
     scan = feed_records(spark, folder)
-    return None if partitions_of(scan) >= target_partitions(scan) else target_partitions(scan)
+    have, wanted = partitions_of(scan), target_partitions(scan)
+    return None if have is None or have >= wanted else wanted
 
 
 def state_partitions(spark: SparkSession) -> int:
@@ -63,7 +64,7 @@ def state_partitions(spark: SparkSession) -> int:
     Streaming aggregations are not coalesced adaptively, so a session default
     sized for large batch shuffles would leave most state tasks nearly empty.
     """
-    return spark.sparkContext.defaultParallelism
+    return session_parallelism(spark)
 
 
 def drain(query: StreamingQuery) -> None:

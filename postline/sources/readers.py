@@ -54,9 +54,16 @@ def read_record_stream(
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` is a folder on its file system (local, HDFS, object store)."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """True when ``path`` is a folder on its file system (local, HDFS, object store).
+
+    Where the session has no JVM gateway (Spark Connect) a path is taken to
+    be a folder, the usual layout of a table.
+    """
+    try:
+        jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    except Exception:
+        return True
     return fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory()
 
 
