@@ -84,7 +84,9 @@ def test_one_read_job_restarts_like_spark_windows(spark, tmp_path):
     assert spark.read.parquet(posts).count() == 0
 
 
-def test_one_read_job_matches_batch_results(spark, sf_small, tmp_path):
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_one_read_job_matches_batch_results(spark, request, which, tmp_path):
+    sf_small = request.getfixturevalue(which)
     posts, dead, windows, ckpt = (str(tmp_path / p) for p in ("posts", "dead", "windows", "checkpoint"))
     source = read_record_stream(spark, sf_small, file_glob="feed_records.parquet")
     finish(start_clean_and_count(source, posts, dead, windows, ckpt, trigger=AVAILABLE_NOW))
