@@ -19,16 +19,30 @@ from pyspark.sql import functions as F
 #: form feed, carriage return.
 ASCII_WHITESPACE = " \t\n\x0b\f\r"
 
-#: Everything that is neither an ASCII letter nor ASCII whitespace.
-NOT_LETTER_OR_SPACE = r"[^a-zA-Z \t\n\x0B\f\r]"
+#: Runs of characters outside ASCII; cleaning deletes all of them.
+NON_ASCII_RUN = r"[^\x00-\x7F]+"
+
+#: The ASCII characters cleaning deletes: everything but letters and the six
+#: whitespace characters (control characters, digits, punctuation, DEL).
+ASCII_DELETED = "".join(
+    chr(code) for code in range(128) if not (chr(code).isalpha() or chr(code) in ASCII_WHITESPACE)
+)
 
 #: Token separator: one space, nothing else.
 SEPARATOR = " "
 
 
 def clean_text(c: Column) -> Column:
-    """Delete non-letters, strip ASCII whitespace at both ends, lower-case."""
-    kept = F.regexp_replace(c, NOT_LETTER_OR_SPACE, "")
+    """Delete non-letters, strip ASCII whitespace at both ends, lower-case.
+
+    Deleting every character outside ``[a-zA-Z \\t\\n\\x0B\\f\\r]`` is done in
+    two cheap steps with the same result: one regular expression removes
+    runs of non-ASCII characters (few matches, since such characters come in
+    runs), then ``translate`` drops the remaining ASCII non-letters through a
+    plain character map.  A single negated character class costs one regex
+    replacement per deleted character, several times slower on real posts.
+    """
+    kept = F.translate(F.regexp_replace(c, NON_ASCII_RUN, ""), ASCII_DELETED, "")
     return F.lower(F.btrim(kept, F.lit(ASCII_WHITESPACE)))
 
 
