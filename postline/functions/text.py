@@ -52,7 +52,8 @@ def split_words(c: Column) -> Column:
     Trailing spaces are removed before splitting so no trailing empty token
     appears; a non-empty string of only spaces gives an empty array.
     """
-    trimmed = F.rtrim(c, F.lit(SEPARATOR))
+    # rtrim without a trim string removes trailing U+0020 only, the separator
+    trimmed = F.rtrim(c)
     return (
         F.when(c.isNull(), F.lit(None).cast("array<string>"))
         .when((trimmed == F.lit("")) & (c != F.lit("")), F.array().cast("array<string>"))
