@@ -50,6 +50,12 @@ def _positions(latest: DataFrame, name: str) -> DataFrame:
 
 
 def _at_or_after(records: DataFrame, positions: DataFrame, name: str) -> DataFrame:
+    # The smallest position, as a literal, reaches the Parquet scan: row groups
+    # and files wholly below every position are skipped.  The join below
+    # still applies each partition's own position.
+    lowest = positions.agg(F.min(name).alias("lowest")).first().lowest
+    if lowest is not None:
+        records = records.where(F.col("offset") >= F.lit(lowest))
     cond = (
         (records["topic"] == positions["_p_topic"])
         & (records["partition"] == positions["_p_partition"])
