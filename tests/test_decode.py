@@ -110,6 +110,7 @@ def test_decode_cases(spark):
 
 
 def test_invalid_utf8_becomes_replacement_character(spark):
+    # made-up payload with a deliberately invalid byte
     rows = [(None, bytearray(b'{"id":3,"text":"a\xffb"}'), "posts", 0, 0, None, 0)]
     frame = spark.createDataFrame(rows, ENVELOPE_SCHEMA)
     row = decode_posts(frame).collect()[0]
@@ -227,6 +228,7 @@ def test_strict_mode_fails_and_writes_nothing(spark, sf_small, tmp_path):
 
 
 def test_strict_mode_passes_clean_input(spark):
+    # made-up payloads: one post, bad JSON, a tombstone and an oversized id
     frame = _records(spark, ['{"id":1,"text":"a"}', "not json", None, '{"id":1e30,"text":"b"}'])
     rows = require_fields(decode_posts(frame), on_invalid="fail").select("id", "text").collect()
     assert [tuple(r) for r in rows] == [(1, "a")]

@@ -144,6 +144,7 @@ def test_clean_stream_resumes_without_loss_or_repeats(spark, sf_small, tmp_path)
 
 
 def test_replayed_batch_replaces_its_write(spark, tmp_path):
+    # made-up posts written as batch 0, batch 1 and a replay of batch 0
     path = str(tmp_path / "sink")
     write = idempotent_writer(path)
     write(spark.createDataFrame([(1, "a"), (2, "b")], "id long, text string"), 0)
@@ -154,6 +155,7 @@ def test_replayed_batch_replaces_its_write(spark, tmp_path):
 
 
 def test_latest_update_wins(spark):
+    # made-up per-batch updates of two window counts
     updates = spark.createDataFrame(
         [(10, "a", 1, 0), (10, "a", 3, 2), (10, "a", 2, 1), (20, "b", 5, 1)],
         "window_end long, word string, n long, batch_id int",
@@ -162,6 +164,7 @@ def test_latest_update_wins(spark):
 
 
 def test_kafka_options():
+    # made-up broker addresses
     opts = kafka_options("broker-1:9092,broker-2:9092", ["posts", "posts-replay"], max_offsets_per_trigger=1000)
     assert opts["subscribe"] == "posts,posts-replay"
     assert opts["kafka.bootstrap.servers"] == "broker-1:9092,broker-2:9092"
@@ -228,6 +231,7 @@ def test_window_state_keeps_only_recent_versions(spark, tmp_path):
     from postline.streaming import PaneWindowCounter
 
     counter = PaneWindowCounter(str(tmp_path / "state"), retain=2)
+    # made-up one-record batches, fifteen seconds apart
     for batch_id, t in enumerate([1, 15, 30, 45]):
         rows = [(None, bytearray(b"a b"), "posts", 0, batch_id, BASE + dt.timedelta(seconds=t), 0)]
         records = spark.createDataFrame(rows, ENVELOPE_SCHEMA)
