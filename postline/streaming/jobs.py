@@ -141,6 +141,7 @@ def start_clean_stream(
     checkpoint: str,
     *,
     lang: str | None = None,
+    on_invalid: str = "drop",
     trigger: str = LIVE_TRIGGER,
     name: str | None = None,
 ) -> StreamingQuery:
@@ -151,13 +152,16 @@ def start_clean_stream(
     offset, id, text``) and ``dead_letter_path`` (``topic, partition, offset,
     value, reason``), each batch into its own ``batch_id=N`` folder so a
     replayed batch replaces its earlier write.  ``lang`` turns the language
-    guard on.  A bad record never stops the job.
+    guard on.  A bad record never stops the job, unless ``on_invalid="fail"``
+    asks for the validation mode: then a post without a usable id or text
+    fails the query and its batch commits no clean posts.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_posts(spread(batch)).persist()
         try:
-            write_batch(clean_decoded(decoded, lang=lang).select(*POST_COLUMNS), clean_path, batch_id)
+            posts = clean_decoded(decoded, lang=lang, on_invalid=on_invalid).select(*POST_COLUMNS)
+            write_batch(posts, clean_path, batch_id)
             write_batch(rejected(decoded).select(*DEAD_LETTER_COLUMNS), dead_letter_path, batch_id)
         finally:
             decoded.unpersist()

@@ -239,3 +239,13 @@ def test_window_state_keeps_only_recent_versions(spark, tmp_path):
         counter.advance(records, words, batch_id, lambda w: w.collect())
     kept = sorted(p.name for p in (tmp_path / "state" / "panes").iterdir())
     assert kept == ["batch_id=2", "batch_id=3"]
+
+
+def test_live_job_validation_mode_fails_and_commits_no_posts(spark, sf_small, tmp_path):
+    posts, dead, ckpt = (str(tmp_path / p) for p in ("posts", "dead", "checkpoint"))
+    source = read_record_stream(spark, sf_small, file_glob="feed_records.parquet")
+    query = start_clean_stream(source, posts, dead, ckpt, on_invalid="fail", trigger=AVAILABLE_NOW)
+    with pytest.raises(Exception, match="without usable id or text"):
+        query.awaitTermination()
+    written = list((tmp_path / "posts").rglob("*.parquet"))
+    assert written == []
