@@ -249,3 +249,17 @@ def test_live_job_validation_mode_fails_and_commits_no_posts(spark, sf_small, tm
         query.awaitTermination()
     written = list((tmp_path / "posts").rglob("*.parquet"))
     assert written == []
+
+
+def test_record_files_are_read_once_across_batches_and_restarts(spark, sf_small, tmp_path):
+    from postline.streaming import start_record_stream
+
+    landing, out, ckpt = (str(tmp_path / p) for p in ("landing", "records", "checkpoint"))
+    feed_records(spark, sf_small).repartition(3).write.parquet(landing)
+    for _ in range(2):  # the second run finds no new file
+        query = start_record_stream(read_record_stream(spark, landing, max_files_per_trigger=1), out, ckpt,
+                                    trigger=AVAILABLE_NOW)
+        finish(query)
+    assert spark.read.parquet(out).count() == feed_records(spark, sf_small).count()
+    data_batches = [p for p in query.recentProgress if p["numInputRows"] > 0]
+    assert data_batches == []  # everything was read by the first run
