@@ -15,6 +15,8 @@ Subpackages:
 * ``postline.operators`` - table/stream transforms built from them.
 * ``postline.streaming`` - checkpointed streaming jobs and sinks.
 * ``postline.plans``     - ready-made jobs over a folder of tables.
+
+Run a job from the command line with ``python -m postline <job> <tables> <output>``.
 """
 
 __all__ = ["sources", "functions", "operators", "streaming", "plans"]
