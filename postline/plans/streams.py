@@ -135,7 +135,8 @@ def dead_letter_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected records with payload and reason, written as they arrive."""
     run = fresh_dir(spark, "dead_letter_stream")
     drain(start_dead_letter_stream(record_stream(spark, folder), f"{run}/dead_letters",
-                                   f"{run}/checkpoint", trigger=LIVE_TRIGGER))
+                                   f"{run}/checkpoint", trigger=LIVE_TRIGGER,
+                                   spread_to=narrow_source_spread(spark, folder)))
     return _read(spark, f"{run}/dead_letters")
 
 

@@ -97,9 +97,21 @@ def start_record_stream(
 
 
 def start_dead_letter_stream(
-    records: DataFrame, path: str, checkpoint: str, *, trigger: str = LIVE_TRIGGER, name: str | None = None
+    records: DataFrame,
+    path: str,
+    checkpoint: str,
+    *,
+    trigger: str = LIVE_TRIGGER,
+    name: str | None = None,
+    spread_to: int | None = None,
 ) -> StreamingQuery:
-    """Write every rejected record with its payload and reason as it arrives."""
+    """Write every rejected record with its payload and reason as it arrives.
+
+    ``spread_to`` deals each micro-batch round-robin over that many tasks
+    before decoding, for sources whose batches arrive as few partitions.
+    """
+    if spread_to:
+        records = records.repartition(spread_to)
     dead = rejected(decode_posts(records)).select(*DEAD_LETTER_COLUMNS)
     return _start(_to_files(dead, path), checkpoint, trigger, name)
 
