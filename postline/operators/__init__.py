@@ -21,6 +21,7 @@ from postline.operators.layout import spread
 from postline.operators.offsets import (
     advance_commits,
     consumer_backlog,
+    kafka_starting_offsets,
     latest_commits,
     log_end_offsets,
     offset_continuity,
@@ -42,6 +43,7 @@ __all__ = [
     "drop_malformed",
     "filter_language",
     "has_at_most",
+    "kafka_starting_offsets",
     "latest_commits",
     "log_end_offsets",
     "normalize_text",

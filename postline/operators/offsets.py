@@ -16,10 +16,12 @@ them small; positions grow with groups x partitions, never with records.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postline.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from postline.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, has_at_most
 
 PARTITION_KEY = ["topic", "partition"]
 GROUP_KEY = ["group_id", "topic", "partition"]
@@ -165,3 +167,22 @@ def offset_continuity(
         (F.col("last_offset") - F.col("first_offset") + 1 - F.col("records")).cast("bigint").alias("missing"),
         F.col("before_log_start").cast("bigint").alias("before_log_start"),
     )
+
+
+def kafka_starting_offsets(
+    latest: DataFrame, group: str, max_partitions: int = DEFAULT_BROADCAST_ROWS
+) -> str:
+    """``startingOffsets`` JSON for Spark's Kafka source from a group's commits.
+
+    ``{"topic": {"partition": next_offset, ...}, ...}`` for every partition the
+    group has committed, so a new stream (no checkpoint yet) starts where the
+    group stopped.  One small row per partition reaches the driver, after a
+    bounded count shows there are at most ``max_partitions`` of them.
+    """
+    positions = latest.where(F.col("group_id") == F.lit(group)).select("topic", "partition", "next_offset")
+    if not has_at_most(positions, max_partitions):
+        raise ValueError(f"group {group!r} has committed more than {max_partitions} partitions")
+    by_topic: dict[str, dict[str, int]] = {}
+    for row in positions.collect():
+        by_topic.setdefault(row.topic, {})[str(row.partition)] = int(row.next_offset)
+    return json.dumps(by_topic, sort_keys=True)

@@ -94,7 +94,10 @@ def kafka_options(
     Offsets are tracked in the stream checkpoint, not in the consumer group;
     the group id prefix only names the consumer for the brokers.
     ``min_partitions`` splits large Kafka partitions over more tasks and
-    ``max_offsets_per_trigger`` bounds one micro-batch.
+    ``max_offsets_per_trigger`` bounds one micro-batch.  ``starting_offsets``
+    is ``"latest"``, ``"earliest"`` or a JSON map of positions, such as the one
+    :func:`postline.operators.kafka_starting_offsets` builds from a consumer
+    group's commits.
     """
     if not topics:
         raise ValueError("at least one topic is required")
