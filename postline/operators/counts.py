@@ -7,7 +7,8 @@ not a hot reducer.  Window ends are epoch seconds (``bigint``).
 Sliding windows are counted through panes.  A window of ``length`` sliding by
 ``slide`` is the union of ``length / slide`` consecutive slide-long panes, so
 tokens are first counted per (pane, word) - one hash update per token - and
-each pane count is then spread to the windows that contain it.  Spark's
+each pane count is then spread to the windows that contain it, next to the
+other panes of its word.  Spark's
 ``window()`` would instead copy every token into all of its windows before
 aggregating, ten hash updates per token for 100 s / 10 s windows.  Both give
 the same counts; when ``length`` is not a multiple of ``slide`` the
@@ -75,10 +76,17 @@ def spread_panes(panes: DataFrame, length_s: int, slide_s: int) -> DataFrame:
     """Sum ``pane_end, word, n`` pane counts into sliding-window counts.
 
     A pane ending at ``p`` belongs to the windows ending at ``p``,
-    ``p + slide``, ... ``p + length - slide``.
+    ``p + slide``, ... ``p + length - slide``.  Pane counts are first
+    partitioned by word: a word has at most one pane row per slide of the
+    time span, however often it occurs, so this cannot pile a hot word's
+    data onto one task.  The windows of a word then come from panes in its
+    own partition, so copying each pane to its windows and summing needs no
+    further shuffle - the exchange moves pane counts once, not one copy per
+    window.
     """
     ends = F.array(*[F.col("pane_end") + F.lit(k * slide_s) for k in range(length_s // slide_s)])
-    spread = panes.select(F.explode(ends).alias("window_end"), "word", "n")
+    by_word = panes.repartition("word")
+    spread = by_word.select(F.explode(ends).alias("window_end"), "word", "n")
     return spread.groupBy("window_end", "word").agg(F.sum("n").cast("bigint").alias("n"))
 
 
