@@ -8,11 +8,10 @@ Sliding windows are counted through panes.  A window of ``length`` sliding by
 ``slide`` is the union of ``length / slide`` consecutive slide-long panes, so
 tokens are first counted per (pane, word) - one hash update per token - and
 each pane count is then spread to the windows that contain it, next to the
-other panes of its word.  Spark's
-``window()`` would instead copy every token into all of its windows before
-aggregating, ten hash updates per token for 100 s / 10 s windows.  Both give
-the same counts; when ``length`` is not a multiple of ``slide`` the
-operator falls back to ``window()``.
+other panes of its word.  Spark's ``window()`` would instead copy every token
+into all of its windows before aggregating, ten hash updates per token for
+100 s / 10 s windows.  Both give the same counts; when ``length`` is not a
+multiple of ``slide`` the operator falls back to ``window()``.
 """
 
 from __future__ import annotations
