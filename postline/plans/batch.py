@@ -23,6 +23,7 @@ from postline.operators import (
     filter_language,
     latest_commits,
     offset_continuity,
+    reject_counts_per_interval,
     reject_reason_counts as reason_counts,
     rejected,
     render_records,
@@ -131,6 +132,11 @@ def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reason_counts(_decoded(spark, folder))
 
 
+def reject_counts_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected records per topic, reason and minute of record time."""
+    return reject_counts_per_interval(_decoded(spark, folder), "1 minute")
+
+
 def replayed_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted posts delivered more than once, with delivery count and time span."""
     return repeated_posts(_decoded(spark, folder))
@@ -238,6 +244,7 @@ __all__ = [
     "message_envelope",
     "offset_continuity_check",
     "payloads",
+    "reject_counts_per_minute",
     "reject_reason_counts",
     "rejected_messages",
     "rendered_records",
