@@ -223,8 +223,8 @@ def test_strict_mode_fails_and_writes_nothing(spark, sf_small, tmp_path):
     out = tmp_path / "strict"
     with pytest.raises(Exception):
         strict.write.parquet(str(out))
-    written = list(out.glob("*.parquet")) if out.exists() else []
-    assert written == []
+    committed = list(out.glob("*.parquet")) if out.exists() else []
+    assert committed == []
 
 
 def test_strict_mode_passes_clean_input(spark):

@@ -247,8 +247,8 @@ def test_live_job_validation_mode_fails_and_commits_no_posts(spark, sf_small, tm
     query = start_clean_stream(source, posts, dead, ckpt, on_invalid="fail", trigger=AVAILABLE_NOW)
     with pytest.raises(Exception, match="without usable id or text"):
         query.awaitTermination()
-    written = list((tmp_path / "posts").rglob("*.parquet"))
-    assert written == []
+    committed = [p for p in (tmp_path / "posts").rglob("*.parquet") if "_temporary" not in p.parts]
+    assert committed == []
 
 
 def test_record_files_are_read_once_across_batches_and_restarts(spark, sf_small, tmp_path):
