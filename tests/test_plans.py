@@ -57,3 +57,15 @@ def test_no_python_in_any_batch_job(spark, sf_small):
             continue
         plan = _executed(getattr(batch, name)(spark, sf_small))
         assert "Python" not in plan, name
+
+
+def test_scans_read_only_the_columns_a_job_needs(spark, sf_small):
+    expected = {
+        "word_counts": "struct<value:binary>",
+        "reject_reason_counts": "struct<value:binary,topic:string>",
+        "message_counts_per_second": "struct<timestamp:timestamp>",
+        "replayed_posts": "struct<value:binary,topic:string,timestamp:timestamp>",
+    }
+    for name, schema in expected.items():
+        plan = _executed(getattr(batch, name)(spark, sf_small))
+        assert f"ReadSchema: {schema}" in plan, (name, re.findall(r"ReadSchema: \S+", plan))
