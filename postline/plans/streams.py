@@ -231,8 +231,6 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return updates.groupBy("window_end", "word").agg(last)
 
 
-
-
 def arrival_time_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Raw token counts over 100 s windows of the receiver's clock.
 
