@@ -53,3 +53,40 @@ def test_count_laws(spark, sf_small):
     assert total(batch.message_counts_per_second(spark, sf_small)) == records
     preview = batch.window_preview(spark, sf_small)
     assert preview.groupBy("window_end").count().where("count > 10").count() == 0
+
+
+# made-up JSON posts: id of every JSON type and size, text and lang of several
+# types, duplicate keys, nested look-alike keys, whitespace and trailing junk
+_NUMBERS = st.one_of(
+    st.integers(min_value=-(2**70), max_value=2**70).map(str),
+    st.integers(min_value=-(2**63), max_value=2**63 - 1).map(str),
+    st.decimals(min_value=-(10**20), max_value=10**20, places=3, allow_nan=False).map(str),
+    st.sampled_from(["1e3", "-2.5E2", "1e19", "9.2e18", "-0.0", "0", "1E+2", "3e-2", "1e400"]),
+)
+_VALUES = st.one_of(
+    _NUMBERS,
+    st.sampled_from(['"12"', "null", "true", "false", "[1]", '{"id":1}', '"a\\u00e9\\/b"', '"x y"', '""']),
+)
+_KEYS = st.sampled_from(["id", "text", "lang", "ID", "Text", "user", "full_text"])
+
+
+@st.composite
+def _payloads(draw):
+    pairs = draw(st.lists(st.tuples(_KEYS, _VALUES), max_size=6))
+    body = ",".join(f'"{k}":{v}' for k, v in pairs)
+    lead = draw(st.sampled_from(["", " ", "\n\t"]))
+    tail = draw(st.sampled_from(["", " ", " junk", "{}", "]"]))
+    return f"{lead}{{{body}}}{tail}"
+
+
+@SETTINGS
+@given(st.lists(_payloads(), min_size=1, max_size=60))
+def test_decoding_matches_bruteforce_on_generated_posts(spark, payloads):
+    from postline.operators import decode_posts
+    from postline.sources import ENVELOPE_SCHEMA
+
+    rows = [(None, bytearray(p.encode()), "posts", 0, i, None, 0) for i, p in enumerate(payloads)]
+    frame = spark.createDataFrame(rows, ENVELOPE_SCHEMA)
+    got = {r.offset: (r.id, r.text, r.lang, r.reason) for r in decode_posts(frame).collect()}
+    for i, payload in enumerate(payloads):
+        assert got[i] == bruteforce.decode(payload.encode()), payload
