@@ -90,3 +90,52 @@ def test_decoding_matches_bruteforce_on_generated_posts(spark, payloads):
     got = {r.offset: (r.id, r.text, r.lang, r.reason) for r in decode_posts(frame).collect()}
     for i, payload in enumerate(payloads):
         assert got[i] == bruteforce.decode(payload.encode()), payload
+
+
+def _simulate_windows(batches, length=100, slide=10):
+    """Append-mode sliding windows with zero delay, batch by batch, in plain Python."""
+    counts: dict = {}
+    emitted = []
+    mark = None
+    for rows in batches:
+        before = mark
+        for t_us, word in rows:
+            for k in range(1, length // slide + 1):
+                end = slide * (t_us // (slide * 1_000_000) + k)
+                if before is None or end * 1_000_000 > before:
+                    counts[(end, word)] = counts.get((end, word), 0) + 1
+        if rows:
+            newest = max(t for t, _ in rows)
+            mark = newest if mark is None else max(mark, newest)
+        emitted.append({
+            key: n for key, n in counts.items()
+            if mark is not None and key[0] * 1_000_000 <= mark
+            and (before is None or key[0] * 1_000_000 > before)
+        })
+    return emitted
+
+
+# made-up rows: seconds within a few minutes, a small vocabulary, random batches
+_ROWS = st.lists(st.tuples(st.integers(0, 400_000_000), st.sampled_from(["a", "b", "", "c d"])),
+                 max_size=12)
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(_ROWS, min_size=1, max_size=4))
+def test_window_state_matches_a_simulation(spark, tmp_path_factory, batches):
+    import datetime as dt
+
+    from postline.streaming import PaneWindowCounter
+
+    base_us = int(dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    batches = [[(base_us + t, w) for t, w in rows] for rows in batches]
+    counter = PaneWindowCounter(str(tmp_path_factory.mktemp("state")))
+    got = []
+    for batch_id, rows in enumerate(batches):
+        frame = spark.createDataFrame([(t, w) for t, w in rows], "t long, word string").select(
+            F.timestamp_micros("t").alias("timestamp"), "word"
+        )
+        out: list = []
+        counter.advance(frame, frame, batch_id, lambda w: out.extend(w.collect()))
+        got.append({(r.window_end, r.word): r.n for r in out})
+    assert got == _simulate_windows(batches)
