@@ -56,15 +56,18 @@ def read_record_stream(
 def is_directory(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a folder on its file system (local, HDFS, object store).
 
-    Where the session has no JVM gateway (Spark Connect) a path is taken to
-    be a folder, the usual layout of a table.
+    Raises ``FileNotFoundError`` when nothing exists at ``path``.  Where the
+    session has no JVM gateway (Spark Connect) a path is taken to be a
+    folder, the usual layout of a table.
     """
     try:
         jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     except Exception:
         return True
-    return fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory()
+    if not fs.exists(jvm_path):
+        raise FileNotFoundError(path)
+    return fs.getFileStatus(jvm_path).isDirectory()
 
 
 def read_table_stream(spark: SparkSession, table_path: str, **options) -> DataFrame:
@@ -72,7 +75,8 @@ def read_table_stream(spark: SparkSession, table_path: str, **options) -> DataFr
 
     A folder (the usual layout of a Spark table) is the landing folder
     itself; a single file is streamed from its parent folder, keeping only
-    that file name.
+    that file name.  A missing path fails at once instead of streaming
+    nothing.
     """
     if is_directory(spark, table_path):
         return read_record_stream(spark, table_path, **options)

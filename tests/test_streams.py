@@ -225,6 +225,8 @@ def test_table_stream_reads_file_or_folder_layout(spark, sf_small, tmp_path):
         finish(start_record_stream(read_table_stream(spark, path), out, out + "_ckpt", trigger=AVAILABLE_NOW))
         counts.append(spark.read.parquet(out).count())
     assert counts == [feed_records(spark, sf_small).count()] * 2
+    with pytest.raises(FileNotFoundError):
+        read_table_stream(spark, str(tmp_path / "no_such_table.parquet"))
 
 
 def test_window_state_keeps_only_recent_versions(spark, tmp_path):
