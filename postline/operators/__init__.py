@@ -21,6 +21,7 @@ from postline.operators.layout import spread
 from postline.operators.offsets import (
     advance_commits,
     consumer_backlog,
+    consumer_time_lag,
     kafka_starting_offsets,
     latest_commits,
     log_end_offsets,
@@ -35,6 +36,7 @@ __all__ = [
     "advance_commits",
     "broadcast_if_small",
     "consumer_backlog",
+    "consumer_time_lag",
     "count_messages",
     "count_words",
     "count_words_per_interval",

@@ -186,3 +186,50 @@ def kafka_starting_offsets(
     for row in positions.collect():
         by_topic.setdefault(row.topic, {})[str(row.partition)] = int(row.next_offset)
     return json.dumps(by_topic, sort_keys=True)
+
+
+def consumer_time_lag(
+    latest: DataFrame, records: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """How far behind each group is in record time, per partition.
+
+    ``group_id, topic, partition, committed, consumed_time, newest_time,
+    lag_seconds``: ``consumed_time`` is the time of the last record the group
+    consumed (offset ``committed - 1``, null when that record is not in the
+    log read), ``newest_time`` the greatest record time of the partition and
+    ``lag_seconds`` their difference (0 when nothing is pending, null when a
+    time is unknown).  An equality join with the size-checked positions and
+    one map-side aggregate per partition; no range join.
+    """
+    positions = broadcast_if_small(
+        latest.select(
+            "group_id",
+            F.col("topic").alias("_p_topic"),
+            F.col("partition").alias("_p_partition"),
+            (F.col("next_offset") - 1).alias("_p_last"),
+        ),
+        max_broadcast_rows,
+    )
+    stamped = records.select(*PARTITION_KEY, "offset", "timestamp")
+    cond = (
+        (stamped["topic"] == positions["_p_topic"])
+        & (stamped["partition"] == positions["_p_partition"])
+        & (stamped["offset"] == positions["_p_last"])
+    )
+    consumed = (
+        stamped.join(positions, cond, "inner")
+        .groupBy("group_id", *PARTITION_KEY)
+        .agg(F.max("timestamp").alias("consumed_time"))
+    )
+    newest = records.groupBy(*PARTITION_KEY).agg(
+        F.max("offset").alias("_last_offset"), F.max("timestamp").alias("newest_time")
+    )
+    base = latest.select(*GROUP_KEY, F.col("next_offset").alias("committed"))
+    joined = base.join(consumed, GROUP_KEY, "left").join(newest, PARTITION_KEY, "left")
+    caught_up = F.col("committed") > F.col("_last_offset")
+    lag = F.when(caught_up, F.lit(0.0)).otherwise(
+        (F.unix_micros("newest_time") - F.unix_micros("consumed_time")) / F.lit(1_000_000.0)
+    )
+    return joined.select(
+        *GROUP_KEY, "committed", "consumed_time", "newest_time", lag.alias("lag_seconds")
+    )

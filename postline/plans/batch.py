@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postline.operators import (
     advance_commits,
     consumer_backlog as backlog_of,
+    consumer_time_lag,
     count_messages,
     count_words,
     count_words_per_interval,
@@ -201,6 +202,12 @@ def consumer_backlog(spark: SparkSession, folder: str) -> DataFrame:
     return backlog_of(latest_commits(offset_commits(spark, folder)), feed_records(spark, folder))
 
 
+def consumer_lag_seconds(spark: SparkSession, folder: str) -> DataFrame:
+    """How far behind each group is in record time, per partition."""
+    records = feed_records(spark, folder).select("topic", "partition", "offset", "timestamp")
+    return consumer_time_lag(latest_commits(offset_commits(spark, folder)), records)
+
+
 def resume_from_committed_offsets(
     spark: SparkSession, folder: str, group: str = "post-cleaner"
 ) -> DataFrame:
@@ -235,6 +242,7 @@ __all__ = [
     "clean_posts",
     "clean_sliding_word_counts",
     "consumer_backlog",
+    "consumer_lag_seconds",
     "decode_posts",
     "drop_malformed",
     "english_clean_posts",

@@ -176,3 +176,21 @@ SELECT p.topic, p."partition", min(p."offset") AS first_offset, max(p."offset")
 FROM per_offset p LEFT JOIN topic_partitions t USING (topic, "partition")
 GROUP BY 1, 2
 """
+
+CONSUMER_LAG_SECONDS_SQL = f"""
+WITH {_LATEST},
+times AS (
+  SELECT topic, "partition", "offset", max("timestamp") AS t FROM feed_records GROUP BY 1, 2, 3
+),
+ends AS (
+  SELECT topic, "partition", max("offset") AS last_offset, max("timestamp") AS newest_time
+  FROM feed_records GROUP BY 1, 2
+)
+SELECT l.group_id, l.topic, l."partition", l.next_offset AS committed,
+       c.t AS consumed_time, e.newest_time,
+       CASE WHEN l.next_offset > e.last_offset THEN 0.0
+            ELSE (epoch_us(e.newest_time) - epoch_us(c.t)) / 1000000.0 END AS lag_seconds
+FROM latest l
+LEFT JOIN times c ON c.topic = l.topic AND c."partition" = l."partition" AND c."offset" = l.next_offset - 1
+LEFT JOIN ends e ON e.topic = l.topic AND e."partition" = l."partition"
+"""

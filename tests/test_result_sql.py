@@ -19,6 +19,7 @@ CASES = {
     "window_preview": (batch.window_preview, sql.WINDOW_PREVIEW_SQL),
     "latest_committed_offsets": (batch.latest_committed_offsets, sql.LATEST_COMMITTED_OFFSETS_SQL),
     "consumer_backlog": (batch.consumer_backlog, sql.CONSUMER_BACKLOG_SQL),
+    "consumer_lag_seconds": (batch.consumer_lag_seconds, sql.CONSUMER_LAG_SECONDS_SQL),
     "advance_committed_offsets": (batch.advance_committed_offsets, sql.ADVANCE_COMMITTED_OFFSETS_SQL),
     "offset_continuity_check": (batch.offset_continuity_check, sql.OFFSET_CONTINUITY_CHECK_SQL),
 }
