@@ -39,7 +39,8 @@ def test_top_words_limit_both_sides_of_the_shuffle(spark, sf_small):
 
 
 def test_offset_jobs_never_read_payloads(spark, sf_small):
-    for job in (batch.consumer_backlog, batch.offset_continuity_check, batch.latest_committed_offsets):
+    for job in (batch.consumer_backlog, batch.consumer_lag_seconds, batch.offset_continuity_check,
+                batch.latest_committed_offsets):
         plan = _executed(job(spark, sf_small))
         assert "value:binary" not in plan and "key:binary" not in plan, job.__name__
 
