@@ -60,12 +60,19 @@ def window_marks(words: np.ndarray, length: int, window: int) -> tuple[np.ndarra
     return _extreme(hashes, window - length + 1, np.minimum), hashes
 
 
+def is_among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    """Marks the values that the ascending ones hold."""
+    if not len(ascending):
+        return np.zeros(len(values), bool)
+    return ascending[np.minimum(np.searchsorted(ascending, values), len(ascending) - 1)] == values
+
+
 def candidates(first: np.ndarray, words: np.ndarray, length: int | None, window: int, repeated: np.ndarray) -> np.ndarray:
     """Marks the words at which a long window starts that may still repeat."""
     alive = inside_texts(first, window)[: max(len(words) - window + 1, 0)]
     if length and len(alive):
         marks, _ = window_marks(words, length, window)
-        alive &= repeated[np.minimum(np.searchsorted(repeated, marks), len(repeated) - 1)] == marks if len(repeated) else False
+        alive &= is_among(marks, repeated)
     return alive
 
 
@@ -111,7 +118,7 @@ def _elsewhere(group: pa.Table) -> pa.Table:
     blobs = [np.frombuffer(b, np.uint64) for b in group.column("hashes").to_pylist()]
     values, counts = np.unique(np.concatenate(blobs), return_counts=True)
     repeated = values[counts > 1]
-    found = [np.unique(b[np.isin(b, repeated)]).tobytes() for b in blobs]
+    found = [np.unique(b[is_among(b, repeated)]).tobytes() for b in blobs]
     return pa.table({"part": group.column("part"), "hashes": pa.array(found, pa.binary())})
 
 
