@@ -36,8 +36,15 @@ JSON_OPTIONS = {
     "allowUnquotedFieldNames": "false",
     "allowComments": "false",
     "allowBackslashEscapingAnyCharacter": "false",
+    # any nesting and length that JSON allows
+    "maxNestingDepth": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
 }
 
+#: Reads an id in exponent form, or with very many digits, without rounding.
+_EXACT_ID = "id DECIMAL(38,18)"
+
 #: Rejection reasons, in the order they are tested.
 NULL_PAYLOAD = "null_payload"
 MALFORMED = "malformed"
@@ -72,8 +79,10 @@ def _is_numeric(v: Column) -> Column:
     return _variant_type(v).rlike(_NUMERIC_VARIANT)
 
 
-def _as_long(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "bigint")
+def _as_long(payload: Column, v: Column) -> Column:
+    # a variant keeps such numbers as doubles, which hold 15 digits only
+    exact = F.from_json(payload, _EXACT_ID, JSON_OPTIONS).getField("id").try_cast("bigint")
+    return F.when(_variant_type(v) == F.lit("DOUBLE"), exact).otherwise(F.try_variant_get(v, "$", "bigint"))
 
 
 def reason(payload: Column, parsed: Column) -> Column:
@@ -85,14 +94,18 @@ def reason(payload: Column, parsed: Column) -> Column:
         .when(pid.isNull(), F.lit(MISSING_ID))
         .when(ptext.isNull(), F.lit(MISSING_TEXT))
         .when(_variant_type(ptext) != F.lit("STRING"), F.lit(NON_STRING_TEXT))
-        .when(_is_numeric(pid) & _as_long(pid).isNull(), F.lit(ID_OUT_OF_RANGE))
+        .when(_is_numeric(pid) & _as_long(payload, pid).isNull(), F.lit(ID_OUT_OF_RANGE))
     )
 
 
-def post_id(parsed: Column) -> Column:
-    """Numeric id truncated toward zero; any other JSON type reads as 0."""
+def post_id(payload: Column, parsed: Column) -> Column:
+    """Numeric id truncated toward zero; any other JSON type reads as 0.
+
+    Digits after the eighteenth decimal place round, so 0.999... with more
+    nines reads as 1.
+    """
     pid = parsed.getField("id")
-    return F.when(_is_numeric(pid), _as_long(pid)).otherwise(F.lit(0).cast("bigint"))
+    return F.when(_is_numeric(pid), _as_long(payload, pid)).otherwise(F.lit(0).cast("bigint"))
 
 
 def string_field(parsed: Column, name: str) -> Column:

@@ -16,11 +16,14 @@ multiple of ``slide`` the operator falls back to ``window()``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postline.functions.time import interval_end, pane_end, parse_seconds, window_end_seconds
 
+#: A block of time holds the windows of this many window lengths.
+BLOCK_WINDOWS = 36
+
 
 def count_messages(records: DataFrame, interval: str | int = "1 second", ts: str = "timestamp") -> DataFrame:
     """Records per interval of record time, before any parsing: ``window_end, n``."""
@@ -76,17 +79,24 @@ def spread_panes(panes: DataFrame, length_s: int, slide_s: int) -> DataFrame:
 
     A pane ending at ``p`` belongs to the windows ending at ``p``,
     ``p + slide``, ... ``p + length - slide``.  Pane counts are first
-    partitioned by word: a word has at most one pane row per slide of the
-    time span, however often it occurs, so this cannot pile a hot word's
-    data onto one task.  The windows of a word then come from panes in its
-    own partition, so copying each pane to its windows and summing needs no
-    further shuffle - the exchange moves pane counts once, not one copy per
-    window.
+    partitioned by word and block of time, so a common word's panes over a long
+    span are shared by many tasks.  Panes at the end of a block go to the next
+    one too, as its first windows need them.  The windows of a block then come
+    from panes in its own partition, and summing them needs no further shuffle.
     """
+    reach, block_s = length_s - slide_s, BLOCK_WINDOWS * length_s
+
+    def block(end: Column) -> Column:
+        return F.floor(end / F.lit(block_s))
+
     ends = F.array(*[F.col("pane_end") + F.lit(k * slide_s) for k in range(length_s // slide_s)])
-    by_word = panes.repartition("word")
-    spread = by_word.select(F.explode(ends).alias("window_end"), "word", "n")
-    return spread.groupBy("window_end", "word").agg(F.sum("n").cast("bigint").alias("n"))
+    blocks = F.array_distinct(F.array(block(F.col("pane_end")), block(F.col("pane_end") + F.lit(reach))))
+    dealt = panes.select("pane_end", "word", "n", F.explode(blocks).alias("block")).repartition("word", "block")
+    spread = dealt.select("block", F.explode(ends).alias("window_end"), "word", "n").where(
+        F.col("block") == block(F.col("window_end"))
+    )
+    counts = spread.groupBy("word", "block", "window_end").agg(F.sum("n").cast("bigint").alias("n"))
+    return counts.select("window_end", "word", "n")
 
 
 def top_words(counts: DataFrame, n: int = 10, by: str = "window_end") -> DataFrame:

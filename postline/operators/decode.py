@@ -48,7 +48,7 @@ def decode_posts(records: DataFrame, value_col: str = "value") -> DataFrame:
     return with_reason.select(
         *passthrough,
         value_col,
-        F.when(accepted, P.post_id(post)).alias("id"),
+        F.when(accepted, P.post_id(F.col(value_col), post)).alias("id"),
         F.when(accepted, P.string_field(post, "text")).alias("text"),
         F.when(accepted, P.string_field(post, "lang")).alias("lang"),
         "reason",

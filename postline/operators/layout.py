@@ -1,11 +1,10 @@
 """Partition layout helpers.
 
-Decoding JSON and splitting payloads are CPU-bound per row.  A table stored
-as a few large Parquet row groups scans as a few tasks, which leaves most
-cores idle during those steps.  :func:`spread` then deals the rows
-round-robin over the cluster's cores before the CPU-heavy work.  A large
-table already scans as many tasks as (or more than) there are cores, and is
-left alone: moving raw payloads through a shuffle would only cost time.
+Decoding JSON and splitting payloads are CPU-bound per row.  A table stored as
+one large Parquet row group scans as one task, which leaves other cores idle.
+Dealing its rows out first moves every raw payload through a shuffle, which
+pays on such a table and is wasted on one that already scans as many tasks.
+Only the caller knows which it is, so nothing is dealt out unless asked for.
 """
 
 from __future__ import annotations
@@ -13,11 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def target_partitions(frame: DataFrame) -> int:
-    """The number of tasks that keeps every core of the cluster busy."""
-    return session_parallelism(frame.sparkSession)
-
-
 def session_parallelism(spark: SparkSession) -> int:
     """The cluster's default parallelism (its cores, for most cluster managers).
 
@@ -30,30 +24,6 @@ def session_parallelism(spark: SparkSession) -> int:
         return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def partitions_of(frame: DataFrame) -> int | None:
-    """Partitions of a static frame's physical plan (plans it, runs nothing).
-
-    None where the session cannot tell (Spark Connect has no RDDs).
-    """
-    try:
-        return frame.rdd.getNumPartitions()
-    except Exception:
-        return None
-
-
-def spread(frame: DataFrame, min_partitions: int | None = None, basis: DataFrame | None = None) -> DataFrame:
-    """Round-robin ``frame`` when it has fewer partitions than ``min_partitions``.
-
-    ``min_partitions`` defaults to the cluster's default parallelism.
-    ``basis`` is the scan whose partition count decides (default: ``frame``
-    itself); pass it when ``frame`` is a join or aggregate of that scan, so
-    the decision only plans a file listing and never runs a query stage.
-    Streaming frames are returned unchanged.
-    """
-    if frame.isStreaming:
-        return frame
-    wanted = min_partitions or target_partitions(frame)
-    have = partitions_of(basis if basis is not None else frame)
-    if have is None or have >= wanted:
-        return frame
-    return frame.repartition(wanted)
+def spread(frame: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal the rows of ``frame`` round-robin to ``partitions`` tasks; unchanged without a number."""
+    return frame.repartition(partitions) if partitions else frame

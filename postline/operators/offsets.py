@@ -21,7 +21,7 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postline.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, has_at_most
+from postline.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 PARTITION_KEY = ["topic", "partition"]
 GROUP_KEY = ["group_id", "topic", "partition"]
@@ -88,23 +88,30 @@ def consumer_backlog(
     """Distinct offsets at or after each group's committed position.
 
     ``group_id, topic, partition, committed, pending``; one row per committed
-    group and partition, ``pending`` 0 when nothing is left.  Records below a
-    group's position are dropped by the (map-side, broadcast) join first, so
-    only the unconsumed tail of the log is shuffled; repeated records then
-    count once through a de-duplication keyed by the offset itself, which
-    spreads even a partition holding most of the log over all tasks.
+    group and partition, ``pending`` 0 when nothing is left.  Records below all
+    positions of their partition are dropped first, so only the unconsumed
+    tail of the log is shuffled.  Each offset then counts once, however many
+    groups are behind it: offsets are counted between successive positions,
+    and a group adds up the stretches from its own position on.
     """
+    marks = latest.groupBy(*PARTITION_KEY).agg(F.sort_array(F.collect_set("next_offset")).alias("marks"))
+    positions = marks.select(
+        F.col("topic").alias("_p_topic"), F.col("partition").alias("_p_partition"), "marks", F.col("marks")[0].alias("_p_from")
+    )
     offsets = records.select(*PARTITION_KEY, "offset")
-    positions = broadcast_if_small(_positions(latest, "committed"), max_broadcast_rows)
-    pending = (
-        _at_or_after(offsets, positions, "committed")
-        .select("group_id", *PARTITION_KEY, "offset")
-        .distinct()
-        .groupBy("group_id", *PARTITION_KEY)
-        .agg(F.count(F.lit(1)).alias("pending"))
+    unread = _at_or_after(offsets, broadcast_if_small(positions, max_broadcast_rows), "_p_from")
+    passed = F.size(F.filter("marks", lambda mark: mark <= F.col("offset"))).alias("passed")
+    stretches = (
+        unread.select(*PARTITION_KEY, "offset", passed).distinct()
+        .groupBy(*PARTITION_KEY, "passed").agg(F.count(F.lit(1)).alias("n"))
+    )
+    behind = (
+        latest.join(marks, PARTITION_KEY).join(stretches, PARTITION_KEY)
+        .where(F.col("passed") >= F.array_position("marks", F.col("next_offset")))
+        .groupBy(*GROUP_KEY).agg(F.sum("n").alias("pending"))
     )
     committed = latest.select(*GROUP_KEY, F.col("next_offset").alias("committed"))
-    return committed.join(pending, GROUP_KEY, "left").select(
+    return committed.join(behind, GROUP_KEY, "left").select(
         *GROUP_KEY, "committed", F.coalesce("pending", F.lit(0)).cast("bigint").alias("pending")
     )
 
@@ -169,19 +176,15 @@ def offset_continuity(
     )
 
 
-def kafka_starting_offsets(
-    latest: DataFrame, group: str, max_partitions: int = DEFAULT_BROADCAST_ROWS
-) -> str:
+def kafka_starting_offsets(latest: DataFrame, group: str) -> str:
     """``startingOffsets`` JSON for Spark's Kafka source from a group's commits.
 
     ``{"topic": {"partition": next_offset, ...}, ...}`` for every partition the
     group has committed, so a new stream (no checkpoint yet) starts where the
-    group stopped.  One small row per partition reaches the driver, after a
-    bounded count shows there are at most ``max_partitions`` of them.
+    group stopped.  The Kafka source takes this text on the driver, so one
+    small row per partition is collected, however many there are.
     """
     positions = latest.where(F.col("group_id") == F.lit(group)).select("topic", "partition", "next_offset")
-    if not has_at_most(positions, max_partitions):
-        raise ValueError(f"group {group!r} has committed more than {max_partitions} partitions")
     by_topic: dict[str, dict[str, int]] = {}
     for row in positions.collect():
         by_topic.setdefault(row.topic, {})[str(row.partition)] = int(row.next_offset)
@@ -195,18 +198,18 @@ def consumer_time_lag(
 
     ``group_id, topic, partition, committed, consumed_time, newest_time,
     lag_seconds``: ``consumed_time`` is the time of the last record the group
-    consumed (offset ``committed - 1``, null when that record is not in the
-    log read), ``newest_time`` the greatest record time of the partition and
+    consumed (the greatest offset below ``committed``, as the log has gaps; null
+    when no such record is in the log read), ``newest_time`` the greatest record time of the partition and
     ``lag_seconds`` their difference (0 when nothing is pending, null when a
-    time is unknown).  An equality join with the size-checked positions and
-    one map-side aggregate per partition; no range join.
+    time is unknown).  Records meet the size-checked positions of their
+    partition and are reduced to the last one before any shuffle.
     """
     positions = broadcast_if_small(
         latest.select(
             "group_id",
             F.col("topic").alias("_p_topic"),
             F.col("partition").alias("_p_partition"),
-            (F.col("next_offset") - 1).alias("_p_last"),
+            F.col("next_offset").alias("_p_next"),
         ),
         max_broadcast_rows,
     )
@@ -214,12 +217,12 @@ def consumer_time_lag(
     cond = (
         (stamped["topic"] == positions["_p_topic"])
         & (stamped["partition"] == positions["_p_partition"])
-        & (stamped["offset"] == positions["_p_last"])
+        & (stamped["offset"] < positions["_p_next"])
     )
     consumed = (
         stamped.join(positions, cond, "inner")
         .groupBy("group_id", *PARTITION_KEY)
-        .agg(F.max("timestamp").alias("consumed_time"))
+        .agg(F.max(F.struct("offset", "timestamp"))["timestamp"].alias("consumed_time"))
     )
     newest = records.groupBy(*PARTITION_KEY).agg(
         F.max("offset").alias("_last_offset"), F.max("timestamp").alias("newest_time")

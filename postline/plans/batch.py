@@ -35,7 +35,6 @@ from postline.operators import (
     unread_records,
 )
 from postline.operators.cleaning import DEAD_LETTER_COLUMNS, POST_COLUMNS, clean_decoded
-from postline.operators.layout import spread
 from postline.plans.tables import feed_records, offset_commits, topic_partitions
 from postline.plans.workspace import fresh_dir
 from postline.sources.envelope import decode_envelope
@@ -48,7 +47,7 @@ PREVIEW_ROWS = 10
 
 
 def _decoded(spark: SparkSession, folder: str) -> DataFrame:
-    return decode(spread(feed_records(spark, folder)))
+    return decode(feed_records(spark, folder))
 
 
 # -- records and payloads ---------------------------------------------------
@@ -99,9 +98,14 @@ def required_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def required_fields_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """As :func:`required_fields`, but the job fails on any post without id or text."""
-    posts = require_fields(_decoded(spark, folder), on_invalid="fail")
-    return posts.select(*POST_COLUMNS)
+    """As :func:`required_fields`, but the job fails on any post without id or text.
+
+    All records are checked and written to a fresh folder before the first row
+    is returned, so a table with a bad post gives no rows at all.
+    """
+    out = fresh_dir(spark, "required_fields_strict")
+    require_fields(_decoded(spark, folder), on_invalid="fail").select(*POST_COLUMNS).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def clean_posts(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,12 +153,12 @@ def replayed_posts(spark: SparkSession, folder: str) -> DataFrame:
 def tokens(spark: SparkSession, folder: str) -> DataFrame:
     """One row per space-separated token of every raw payload, with its position."""
     records = feed_records(spark, folder).select("topic", "partition", "offset", "value")
-    return tokenize(spread(records), "value", ["topic", "partition", "offset"], with_position=True)
+    return tokenize(records, "value", ["topic", "partition", "offset"], with_position=True)
 
 
 def _raw_words(spark: SparkSession, folder: str) -> DataFrame:
     records = feed_records(spark, folder).select("timestamp", "value")
-    return tokenize(spread(records), "value", ["timestamp"])
+    return tokenize(records, "value", ["timestamp"])
 
 
 def word_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,7 +223,7 @@ def resume_from_committed_offsets(
     latest = latest_commits(offset_commits(spark, folder))
     records = feed_records(spark, folder)
     pending = unread_records(records, latest, group)
-    return clean_decoded(decode(spread(pending, basis=records))).select(*POST_COLUMNS)
+    return clean_decoded(decode(pending)).select(*POST_COLUMNS)
 
 
 def advance_committed_offsets(spark: SparkSession, folder: str) -> DataFrame:

@@ -179,8 +179,11 @@ GROUP BY 1, 2
 
 CONSUMER_LAG_SECONDS_SQL = f"""
 WITH {_LATEST},
-times AS (
-  SELECT topic, "partition", "offset", max("timestamp") AS t FROM feed_records GROUP BY 1, 2, 3
+consumed AS (
+  SELECT l.group_id, l.topic, l."partition", arg_max(r."timestamp", r."offset") AS t
+  FROM latest l JOIN feed_records r
+    ON r.topic = l.topic AND r."partition" = l."partition" AND r."offset" < l.next_offset
+  GROUP BY 1, 2, 3
 ),
 ends AS (
   SELECT topic, "partition", max("offset") AS last_offset, max("timestamp") AS newest_time
@@ -191,6 +194,6 @@ SELECT l.group_id, l.topic, l."partition", l.next_offset AS committed,
        CASE WHEN l.next_offset > e.last_offset THEN 0.0
             ELSE (epoch_us(e.newest_time) - epoch_us(c.t)) / 1000000.0 END AS lag_seconds
 FROM latest l
-LEFT JOIN times c ON c.topic = l.topic AND c."partition" = l."partition" AND c."offset" = l.next_offset - 1
+LEFT JOIN consumed c ON c.group_id = l.group_id AND c.topic = l.topic AND c."partition" = l."partition"
 LEFT JOIN ends e ON e.topic = l.topic AND e."partition" = l."partition"
 """

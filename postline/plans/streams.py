@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postline.operators.layout import partitions_of, session_parallelism, target_partitions
-from postline.plans.tables import FEED_RECORDS, feed_records, table_path
+from postline.operators.layout import session_parallelism
+from postline.plans.tables import FEED_RECORDS, table_path
 from postline.plans.workspace import fresh_dir
 from postline.sources.readers import read_table_stream
 from postline.streaming import (
@@ -42,20 +42,14 @@ WINDOW_LENGTH = "100 seconds"
 WINDOW_SLIDE = "10 seconds"
 
 
-def record_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's record table as a stream with the explicit envelope schema."""
-    return read_table_stream(spark, table_path(folder, FEED_RECORDS))
-
+#: Files that one micro-batch of a cleaning job reads at most.  Windowed jobs
+#: read all that is there: a record must not turn late by where it was filed.
+FILES_PER_BATCH = 64
 
-def narrow_source_spread(spark: SparkSession, folder: str) -> int | None:
-    """Tasks to spread window-job batches over when the files scan narrowly.
 
-    A folder of few large row groups scans as fewer tasks than there are
-    cores; its batches are then dealt round-robin before tokenizing.
-    """
-    scan = feed_records(spark, folder)
-    have, wanted = partitions_of(scan), target_partitions(scan)
-    return None if have is None or have >= wanted else wanted
+def record_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The folder's record table as a stream with the explicit envelope schema."""
+    return read_table_stream(spark, table_path(folder, FEED_RECORDS), max_files_per_trigger=files_per_batch)
 
 
 def state_partitions(spark: SparkSession) -> int:
@@ -115,7 +109,7 @@ def read_topic_stream(spark: SparkSession, folder: str, topics: list[str] | None
 
 def _clean_stream(spark: SparkSession, folder: str, name: str, lang: str | None) -> DataFrame:
     run = fresh_dir(spark, name)
-    query = start_clean_stream(record_stream(spark, folder), f"{run}/posts", f"{run}/dead_letters",
+    query = start_clean_stream(record_stream(spark, folder, FILES_PER_BATCH), f"{run}/posts", f"{run}/dead_letters",
                                f"{run}/checkpoint", lang=lang, trigger=LIVE_TRIGGER)
     drain(query)
     return _read(spark, f"{run}/posts")
@@ -134,9 +128,8 @@ def english_post_stream(spark: SparkSession, folder: str) -> DataFrame:
 def dead_letter_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected records with payload and reason, written as they arrive."""
     run = fresh_dir(spark, "dead_letter_stream")
-    drain(start_dead_letter_stream(record_stream(spark, folder), f"{run}/dead_letters",
-                                   f"{run}/checkpoint", trigger=LIVE_TRIGGER,
-                                   spread_to=narrow_source_spread(spark, folder)))
+    drain(start_dead_letter_stream(record_stream(spark, folder, FILES_PER_BATCH), f"{run}/dead_letters",
+                                   f"{run}/checkpoint", trigger=LIVE_TRIGGER))
     return _read(spark, f"{run}/dead_letters")
 
 
@@ -144,7 +137,7 @@ def batch_sink_records(spark: SparkSession, folder: str) -> DataFrame:
     """Clean posts handed per micro-batch to a writer that is idempotent by batch id."""
     run = fresh_dir(spark, "batch_sink_records")
     writer = idempotent_writer(f"{run}/posts")
-    drain(start_batch_sink(record_stream(spark, folder), writer, f"{run}/checkpoint",
+    drain(start_batch_sink(record_stream(spark, folder, FILES_PER_BATCH), writer, f"{run}/checkpoint",
                            trigger=LIVE_TRIGGER))
     return _read(spark, f"{run}/posts")
 
@@ -177,8 +170,7 @@ def _windows(spark: SparkSession, folder: str, name: str, counts_of) -> DataFram
 def sliding_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Raw token counts over 100 s windows every 10 s, each emitted once when closed."""
     return _windows(spark, folder, "sliding_word_count_stream",
-                    lambda s: windowed_word_counts(s, WINDOW_LENGTH, WINDOW_SLIDE,
-                                                   spread_to=narrow_source_spread(spark, folder)))
+                    lambda s: windowed_word_counts(s, WINDOW_LENGTH, WINDOW_SLIDE))
 
 
 def clean_sliding_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,15 +180,13 @@ def clean_sliding_word_count_stream(spark: SparkSession, folder: str) -> DataFra
     keeps the window state to real words (no ids, links or JSON syntax).
     """
     return _windows(spark, folder, "clean_sliding_word_count_stream",
-                    lambda s: windowed_word_counts(s, WINDOW_LENGTH, WINDOW_SLIDE, clean=True,
-                                                   spread_to=narrow_source_spread(spark, folder)))
+                    lambda s: windowed_word_counts(s, WINDOW_LENGTH, WINDOW_SLIDE, clean=True))
 
 
 def word_counts_per_second_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Raw token counts per one-second interval, each emitted once when closed."""
     return _windows(spark, folder, "word_counts_per_second_stream",
-                    lambda s: windowed_word_counts(s, "1 second",
-                                                   spread_to=narrow_source_spread(spark, folder)))
+                    lambda s: windowed_word_counts(s, "1 second"))
 
 
 def message_rate_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,8 +198,7 @@ def message_rate_stream(spark: SparkSession, folder: str) -> DataFrame:
 def window_preview_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most frequent raw tokens of every window as it closes."""
     run = fresh_dir(spark, "window_preview_stream")
-    counts = windowed_word_counts(record_stream(spark, folder), WINDOW_LENGTH, WINDOW_SLIDE,
-                                  spread_to=narrow_source_spread(spark, folder))
+    counts = windowed_word_counts(record_stream(spark, folder), WINDOW_LENGTH, WINDOW_SLIDE)
     finish(start_window_preview(counts, f"{run}/preview", f"{run}/checkpoint", trigger=AVAILABLE_NOW,
                                 state_partitions=state_partitions(spark)))
     return _read(spark, f"{run}/preview")
@@ -218,8 +207,7 @@ def window_preview_stream(spark: SparkSession, folder: str) -> DataFrame:
 def sliding_word_counts_update_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Window counts emitted as they change; returns the last value per window and word."""
     run = fresh_dir(spark, "sliding_word_counts_update_stream")
-    counts = windowed_word_counts(record_stream(spark, folder), WINDOW_LENGTH, WINDOW_SLIDE,
-                                  spread_to=narrow_source_spread(spark, folder))
+    counts = windowed_word_counts(record_stream(spark, folder), WINDOW_LENGTH, WINDOW_SLIDE)
     finish(start_window_updates(counts, f"{run}/updates", f"{run}/checkpoint", trigger=AVAILABLE_NOW,
                                 state_partitions=state_partitions(spark)))
     return latest_updates(spark.read.parquet(f"{run}/updates"))
@@ -239,8 +227,7 @@ def arrival_time_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     change (update mode); the result is the last value per window and word.
     """
     run = fresh_dir(spark, "arrival_time_word_counts")
-    counts = windowed_word_counts(record_stream(spark, folder), WINDOW_LENGTH, WINDOW_SLIDE, ts=ARRIVAL_TIME,
-                                  spread_to=narrow_source_spread(spark, folder))
+    counts = windowed_word_counts(record_stream(spark, folder), WINDOW_LENGTH, WINDOW_SLIDE, ts=ARRIVAL_TIME)
     finish(start_window_updates(counts, f"{run}/updates", f"{run}/checkpoint", trigger=AVAILABLE_NOW,
                                 state_partitions=state_partitions(spark)))
     return latest_updates(spark.read.parquet(f"{run}/updates"))

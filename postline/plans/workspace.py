@@ -3,8 +3,7 @@
 Everything a job writes for itself goes under the shared folder the cluster
 names in ``spark.checkpoint.dir`` (read from the session, never set here), so
 it survives the loss of any executor and is visible to all of them.  A
-session without it falls back to the SQL warehouse folder, which on a
-cluster is shared storage as well.  Each run takes a fresh sub-folder, so
+session without such a folder gets an error.  Each run takes a fresh sub-folder, so
 runs never see each other's files and nothing has to be cleared first.
 """
 
@@ -26,8 +25,7 @@ def work_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = f"{warehouse.rstrip('/')}/_postline"
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
     return root.rstrip("/")
 
 

@@ -92,6 +92,7 @@ def kafka_options(
     starting_offsets: str = "latest",
     max_offsets_per_trigger: int | None = None,
     min_partitions: int | None = None,
+    fail_on_data_loss: bool = True,
 ) -> dict[str, str]:
     """Options for Spark's Kafka source that subscribe to ``topics``.
 
@@ -102,6 +103,9 @@ def kafka_options(
     is ``"latest"``, ``"earliest"`` or a JSON map of positions, such as the one
     :func:`postline.operators.kafka_starting_offsets` builds from a consumer
     group's commits.
+
+    A stream fails when the log has expired offsets it has not read yet;
+    ``fail_on_data_loss=False`` skips them instead.
     """
     if not topics:
         raise ValueError("at least one topic is required")
@@ -110,7 +114,7 @@ def kafka_options(
         "subscribe": ",".join(topics),
         "groupIdPrefix": group_id_prefix,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": str(fail_on_data_loss).lower(),
         "includeHeaders": "false",
     }
     if max_offsets_per_trigger is not None:

@@ -136,11 +136,16 @@ def start_batch_sink(
     lang: str | None = None,
     trigger: str = LIVE_TRIGGER,
     name: str | None = None,
+    spread_to: int | None = None,
 ) -> StreamingQuery:
-    """Clean every micro-batch and hand the clean posts to a caller's ``fn``."""
+    """Clean every micro-batch and hand the clean posts to a caller's ``fn``.
+
+    ``spread_to`` deals each micro-batch round-robin over that many tasks
+    before decoding, here and in the jobs below; by default nothing is moved.
+    """
 
     def clean_then_hand_over(batch: DataFrame, batch_id: int) -> None:
-        posts = clean_decoded(decode_posts(spread(batch)), lang=lang).select(*POST_COLUMNS)
+        posts = clean_decoded(decode_posts(spread(batch, spread_to)), lang=lang).select(*POST_COLUMNS)
         fn(posts, batch_id)
 
     return start_for_each_batch(records, clean_then_hand_over, checkpoint, trigger=trigger, name=name)
@@ -156,6 +161,7 @@ def start_clean_stream(
     on_invalid: str = "drop",
     trigger: str = LIVE_TRIGGER,
     name: str | None = None,
+    spread_to: int | None = None,
 ) -> StreamingQuery:
     """The live job: decode and clean every post, set rejected records aside.
 
@@ -170,7 +176,7 @@ def start_clean_stream(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_posts(spread(batch)).persist()
+        decoded = decode_posts(spread(batch, spread_to)).persist()
         try:
             posts = clean_decoded(decoded, lang=lang, on_invalid=on_invalid).select(*POST_COLUMNS)
             write_batch(posts, clean_path, batch_id)
@@ -371,8 +377,11 @@ def start_clean_and_count(
     slide: str | int = "10 seconds",
     delay: str | int = 0,
     late_path: str | None = None,
+    lang: str | None = None,
+    on_invalid: str = "drop",
     trigger: str = LIVE_TRIGGER,
     name: str | None = None,
+    spread_to: int | None = None,
 ) -> StreamingQuery:
     """The whole application from one read of the log.
 
@@ -385,15 +394,17 @@ def start_clean_and_count(
     ``late_path`` adds a fourth output: the records that arrived behind the
     watermark (``topic, partition, offset, timestamp, watermark,
     closed_windows``), which the window counts leave out of their closed
-    windows.
+    windows.  ``lang`` and ``on_invalid`` guard the clean posts as in
+    :func:`start_clean_stream`; arriving records are reported the same way.
     """
     counter = PaneWindowCounter(f"{checkpoint.rstrip('/')}/windows", length, slide, delay)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = spread(batch).persist()
+        batch = spread(batch, spread_to).persist()
         decoded = decode_posts(batch).persist()
         try:
-            write_batch(clean_decoded(decoded).select(*POST_COLUMNS), clean_path, batch_id)
+            posts = clean_decoded(decoded, lang=lang, on_invalid=on_invalid).select(*POST_COLUMNS)
+            write_batch(posts, clean_path, batch_id)
             write_batch(rejected(decoded).select(*DEAD_LETTER_COLUMNS), dead_letter_path, batch_id)
             if late_path is not None:
                 late = counter.late_rows(
@@ -407,4 +418,4 @@ def start_clean_and_count(
             decoded.unpersist()
             batch.unpersist()
 
-    return start_for_each_batch(records, write, checkpoint, trigger=trigger, name=name)
+    return start_for_each_batch(observe_ingest(records), write, checkpoint, trigger=trigger, name=name)

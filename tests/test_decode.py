@@ -27,6 +27,13 @@ DECODE_CASES = [
     ('{"id":-1.9,"text":"a"}', (-1, "a", None, None)),
     ('{"id":1e3,"text":"a"}', (1000, "a", None, None)),
     ('{"id":1,"id":2,"text":"a"}', (2, "a", None, None)),
+    ('{"id":1.234567890123456789e18,"text":"a"}', (1234567890123456789, "a", None, None)),
+    ('{"id":-9.223372036854775808e18,"text":"a"}', (-(2**63), "a", None, None)),
+    ('{"id":9.223372036854775808e18,"text":"a"}', (None, None, None, "id_out_of_range")),
+    ('{"id":1e400,"text":"a"}', (None, None, None, "id_out_of_range")),
+    ('{"id":12.' + "3" * 60 + ',"text":"a"}', (12, "a", None, None)),
+    ('{"id":4,"text":"a","x":' + "[" * 900 + "]" * 900 + "}", (4, "a", None, None)),
+    ('{"id":5,"text":"a","x":' + "7" * 1001 + "}", (5, "a", None, None)),
     ('{"id":1,"text":"a"} junk', (1, "a", None, None)),
     ('{"id":1,"text":"a"}{"id":2}', (1, "a", None, None)),
     ('  {"id":1,"text":"a"}', (1, "a", None, None)),
@@ -131,16 +138,16 @@ def _plan(frame) -> str:
 
 def test_single_parse_no_shuffle_in_clean_flow(spark, sf_small):
     plan = _plan(clean_decoded(decode_posts(feed_records(spark, sf_small))))
-    assert plan.count("from_json") == 1, plan
+    # one parse of every payload; only ids that a double cannot hold are read again
+    assert plan.count("from_json(StructField(id,VariantType") == 1, plan
     assert "Exchange" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_clean_job_only_spreads_narrow_scans(spark, sf_small):
+def test_clean_job_reads_only_its_columns(spark, sf_small):
     plan = _plan(batch.clean_posts(spark, sf_small))
-    assert plan.count("from_json") == 1, plan
-    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
-    assert all("RoundRobinPartitioning" in line for line in exchanges), exchanges
+    assert plan.count("from_json(StructField(id,VariantType") == 1, plan
+    assert "Exchange" not in plan
     # the scan reads only the columns the job needs
     assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint>" in plan, plan
 
@@ -217,9 +224,9 @@ def test_routing_jobs_match_bruteforce(spark, request, which):
 
 
 def test_strict_mode_fails_and_writes_nothing(spark, sf_small, tmp_path):
-    strict = batch.required_fields_strict(spark, sf_small)
     with pytest.raises(Exception, match="without usable id or text"):
-        strict.count()
+        batch.required_fields_strict(spark, sf_small).limit(1).collect()
+    strict = require_fields(decode_posts(feed_records(spark, sf_small)), on_invalid="fail").select("id", "text")
     out = tmp_path / "strict"
     with pytest.raises(Exception):
         strict.write.parquet(str(out))

@@ -67,8 +67,7 @@ def test_has_at_most_and_spread(spark):
     assert has_at_most(frame, 10) and not has_at_most(frame, 9)
     narrow = frame.coalesce(1)
     assert spread(narrow, 4).rdd.getNumPartitions() == 4
-    wide = frame.repartition(6)
-    assert spread(wide, 4) is wide
+    assert spread(narrow) is narrow
 
 
 def test_time_zone_free_timestamps_are_accepted(spark):

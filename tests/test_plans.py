@@ -21,11 +21,15 @@ def test_sliding_counts_use_panes_not_window_copies(spark, sf_small):
     assert "Expand" not in plan  # window() would copy every token ten times
     assert plan.count("HashAggregate") == 4  # partial + final, for panes and for windows
     assert "partial_count" in plan and "partial_sum" in plan
-    # pane counts move once, by word; windows are then summed without another shuffle
+    # pane counts move once, by word and block of time; windows are then summed without another shuffle
     prepared = _executed(batch.sliding_word_counts(spark, sf_small))
     keyed = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", prepared)
     assert len(keyed) == 2, keyed  # pane partials, then pane counts by word
-    assert any(keys.startswith("word#") for keys in keyed), keyed
+    assert any(re.match(r"word#\d+, block#", keys) for keys in keyed), keyed
+
+
+def test_cleaning_moves_no_payload(spark, sf_small):
+    assert "Exchange" not in _executed(batch.clean_posts(spark, sf_small))
 
 
 def test_word_counts_combine_before_the_shuffle(spark, sf_small):

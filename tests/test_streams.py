@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from frames import bag, duckdb_rows, spark_rows
+from postline.sources.readers import read_record_stream
 from postline.plans import batch, result_sql
 from postline.plans.tables import feed_records
 from postline.sources import ENVELOPE_SCHEMA, kafka_options, read_record_stream
@@ -265,3 +266,24 @@ def test_record_files_are_read_once_across_batches_and_restarts(spark, sf_small,
     assert spark.read.parquet(out).count() == feed_records(spark, sf_small).count()
     data_batches = [p for p in query.recentProgress if p["numInputRows"] > 0]
     assert data_batches == []  # everything was read by the first run
+
+
+def test_a_new_checkpoint_keeps_earlier_output(spark, tmp_path):
+    """Two streams, each with its own checkpoint, write batch 0 to the same folder; a replay writes once."""
+    from postline.streaming import AVAILABLE_NOW, start_clean_stream
+
+    # made-up posts
+    rows = [(None, bytearray(f'{{"id":{i},"text":"hi"}}'.encode()), "posts", 0, i, None, 0) for i in range(5)]
+    source = str(tmp_path / "in")
+    spark.createDataFrame(rows, ENVELOPE_SCHEMA).write.parquet(source)
+    posts, dead = str(tmp_path / "posts"), str(tmp_path / "dead")
+    for checkpoint in ("a", "b", "b"):
+        stream = read_record_stream(spark, source)
+        start_clean_stream(stream, posts, dead, str(tmp_path / checkpoint), trigger=AVAILABLE_NOW).awaitTermination()
+    assert spark.read.parquet(posts).count() == 10
+    # hand the only batch of the second stream over again
+    for commit in (tmp_path / "b" / "commits").glob("*0*"):
+        commit.unlink()
+    stream = read_record_stream(spark, source)
+    start_clean_stream(stream, posts, dead, str(tmp_path / "b"), trigger=AVAILABLE_NOW).awaitTermination()
+    assert spark.read.parquet(posts).count() == 10
