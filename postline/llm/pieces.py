@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,8 @@ from postline.llm.spans import byte_slices
 from postline.llm.tables import documents, tokenizer_file
 
 SPACE = "▁"
-CACHED = 100_000
+#: stretches and pairs of pieces that a worker remembers, at most
+CACHED = 400_000
 
 
 @dataclass
@@ -70,8 +72,6 @@ class Vocabulary:
 
     def follows(self, a: str, b: str) -> bool:
         """Whether merging leaves ``a`` and ``b`` as neighbours."""
-        if a + b in self.ids:
-            return False
         known = self._follows.get((a, b))
         if known is None:
             if len(self._follows) >= CACHED:
@@ -88,39 +88,40 @@ class Vocabulary:
 
 def stream_pieces(text: str, v: Vocabulary) -> Iterator[str]:
     """The pieces of ``text`` (spaces as ``▁``), each as soon as no later character can change it."""
-    done = 0  # everything before is final
-    back: dict[int, tuple[int, str, float]] = {0: (0, "", 0.0)}
-    for end in range(1, len(text) + 1):
-        best = None
-        for start in range(max(end - v.longest, done), end):
+    ids, longest, known = v.ids, v.longest, v._follows
+    done, size = 0, len(text)  # everything before done is final
+    last: dict[int, str] = {0: ""}  # the piece that the best path to a boundary ends with
+    total = {0: 0.0}
+    for end in range(1, size + 1):
+        for start in range(max(end - longest, done), end):
             piece = text[start:end]
-            if start not in back or piece not in v.ids and end - start > 1:
-                continue
-            _, before, total = back[start]
-            if v.merges:
-                if not before or v.follows(before, piece):
-                    best = (start, piece, 0.0)
-                    break
-            else:
-                total += v.scores.get(piece, -1e3)
-                if best is None or total > best[2]:
-                    best = (start, piece, total)
-        back[end] = best
-        if end - done >= 2 * v.longest or end == len(text):
+            if piece in ids or end - start == 1:
+                if v.merges:
+                    before = last[start]
+                    if not before or known.get((before, piece)) or v.follows(before, piece):
+                        last[end] = piece
+                        break
+                else:
+                    score = total[start] + v.scores.get(piece, -1e3)
+                    if end not in total or score > total[end]:
+                        last[end], total[end] = piece, score
+        if end - done >= 2 * longest or end == size:
             # walk all paths that can still be continued back to where they meet
-            alive = {end} if end == len(text) else set(range(end - v.longest + 1, end + 1))
+            alive = {end} if end == size else set(range(end - longest + 1, end + 1))
             while len(alive) > 1:
-                last = max(alive)
-                alive.remove(last)
-                alive.add(max(back[last][0], done))
-            meet, path = alive.pop(), []
-            at = meet
+                far = max(alive)
+                alive.remove(far)
+                alive.add(max(far - len(last[far]), done))
+            meet = at = alive.pop()
+            path = []
             while at > done:
-                path.append(back[at][1])
-                at = back[at][0]
+                path.append(last[at])
+                at -= len(last[at])
             yield from reversed(path)
-            back = {k: x for k, x in back.items() if k >= meet}
-            done = meet
+            if end < size:
+                last = {k: x for k, x in last.items() if k >= meet}
+                total = {k: x for k, x in total.items() if k >= meet}
+                done = meet
 
 
 class Encoder(dict):
@@ -161,6 +162,13 @@ class Decoder:
         return found.removeprefix(b" ").decode(errors="replace")
 
 
+@lru_cache(maxsize=1)
+def shared_coders(model: str, merges: bool) -> tuple[Encoder, Decoder]:
+    """The coders of a model, kept by a Python worker from one task to the next."""
+    vocabulary = Vocabulary.load(model, merges)
+    return Encoder(vocabulary), Decoder(vocabulary)
+
+
 def encode_texts(docs: DataFrame, model: str, merges: bool = True) -> DataFrame:
     """``docs`` with two last columns: ``token_ids`` and ``restored``.
 
@@ -173,8 +181,7 @@ def encode_texts(docs: DataFrame, model: str, merges: bool = True) -> DataFrame:
     docs = docs.drop("token_ids", "restored")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary.load(model, merges)
-        encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
+        encoder, decoder = shared_coders(model, merges)
         for batch in batches:
             for part in byte_slices(batch, "text"):
                 texts = part.column("text").to_pylist()
