@@ -17,7 +17,10 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import chain
+from math import inf
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -42,12 +45,30 @@ class Vocabulary:
     unknown: int
     merges: bool = True
     longest: int = field(init=False)
-    splits: bool = field(init=False)
+    #: cuts a text where no piece reaches across
+    stretches: re.Pattern[str] = field(init=False)
+    #: finds all pieces in a text
+    matcher: ahocorasick.Automaton = field(init=False)
     _follows: dict[tuple[str, str], bool] = field(init=False, default_factory=dict)
+    _growth: dict[str, list[tuple[float, str, str]]] = field(init=False, default_factory=dict)
 
     def __post_init__(self) -> None:
         self.longest = max(map(len, self.ids), default=1)
-        self.splits = not any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
+        self.matcher = ahocorasick.Automaton()
+        for piece in self.ids:
+            self.matcher.add_word(piece, piece)
+        self.matcher.make_automaton()
+        self.stretches = re.compile(self._stretch_pattern())
+
+    def _stretch_pattern(self) -> str:
+        bare = [piece.lstrip(SPACE) for piece in self.ids]
+        if any(SPACE in piece for piece in bare):
+            return "(?s).+"
+        letters = {c for piece in bare for c in piece if c.isalpha()}
+        if not letters or any(0 < sum(c in letters for c in piece) < len(piece) for piece in bare):
+            return f"{SPACE}+[^{SPACE}]*"
+        known = "".join(sorted(letters))
+        return f"{SPACE}*[{known}]+|{SPACE}*[^{known}{SPACE}]+|{SPACE}+"
 
     @classmethod
     def load(cls, path: str, merges: bool = True) -> Vocabulary:
@@ -60,25 +81,54 @@ class Vocabulary:
         ids = {m.id_to_piece(i): i for i in plain}
         return cls(ids, {m.id_to_piece(i): m.get_score(i) for i in plain}, [i for i in every if m.is_byte(i)], m.unk_id(), merges)
 
-    def merged(self, text: str) -> list[str]:
-        """Join the best-scored neighbours of a short text until none make a piece."""
-        parts = list(text)
-        while True:
-            found = [(-self.scores[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)) if a + b in self.ids]
-            if not found:
-                return parts
-            i = min(found)[1]
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+    def growth(self, piece: str) -> list[tuple[float, str, str]]:
+        """Cost, first part and last part after each merge that makes up a piece; empty if merging makes no such piece."""
+        steps = self._growth.get(piece)
+        if steps is None:
+            parts, steps = list(piece), []
+            while len(parts) > 1:
+                found = [(-self.scores[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)) if a + b in self.ids]
+                if not found:
+                    break
+                cost, i = min(found)
+                parts[i : i + 2] = [parts[i] + parts[i + 1]]
+                steps.append((cost, parts[0], parts[-1]))
+            steps = self._growth[piece] = [*steps, (inf, "", "")] if len(parts) == 1 else []
+        return steps
 
     def follows(self, a: str, b: str) -> bool:
-        """Whether merging leaves ``a`` and ``b`` as neighbours."""
+        """Whether merging leaves ``a`` and ``b`` as neighbours.
+
+        Both grow side by side, the cheapest merge first and the left one of two
+        equals.  They stay apart unless the two parts that meet between them
+        can merge before either of them grows on.
+        """
         known = self._follows.get((a, b))
         if known is None:
             if len(self._follows) >= CACHED:
                 self._follows.clear()
-            known = self._follows[a, b] = self.merged(a + b) == [a, b]
+            known = self._follows[a, b] = self._stay_apart(a, b)
         return known
 
+    def _stay_apart(self, a: str, b: str) -> bool:
+        left, right = self.growth(a), self.growth(b)
+        if not left or not right:
+            return False
+        i = j = 0
+        last, first = a[-1], b[0]
+        while True:
+            across = -self.scores.get(last + first, -inf)
+            if across < left[i][0] and across <= right[j][0] and across < inf:
+                return False
+            if left[i][0] == right[j][0] == inf:
+                return True
+            if left[i][0] <= right[j][0]:
+                last = left[i][2]
+                i += 1
+            else:
+                first = right[j][1]
+                j += 1
+
     def piece_ids(self, piece: str) -> list[int]:
         """The id of a piece; a character without one is spelled in bytes, or unknown."""
         if piece in self.ids:
@@ -88,40 +138,52 @@ class Vocabulary:
 
 def stream_pieces(text: str, v: Vocabulary) -> Iterator[str]:
     """The pieces of ``text`` (spaces as ``▁``), each as soon as no later character can change it."""
-    ids, longest, known = v.ids, v.longest, v._follows
-    done, size = 0, len(text)  # everything before done is final
+    longest, merges, known = v.longest, v.merges, v._follows
+    done = end = 0  # everything before done is final; end is the boundary that pieces are sought for
     last: dict[int, str] = {0: ""}  # the piece that the best path to a boundary ends with
     total = {0: 0.0}
-    for end in range(1, size + 1):
-        for start in range(max(end - longest, done), end):
-            piece = text[start:end]
-            if piece in ids or end - start == 1:
-                if v.merges:
-                    before = last[start]
-                    if not before or known.get((before, piece)) or v.follows(before, piece):
-                        last[end] = piece
-                        break
-                else:
-                    score = total[start] + v.scores.get(piece, -1e3)
-                    if end not in total or score > total[end]:
-                        last[end], total[end] = piece, score
-        if end - done >= 2 * longest or end == size:
-            # walk all paths that can still be continued back to where they meet
-            alive = {end} if end == size else set(range(end - longest + 1, end + 1))
-            while len(alive) > 1:
-                far = max(alive)
-                alive.remove(far)
-                alive.add(max(far - len(last[far]), done))
-            meet = at = alive.pop()
-            path = []
-            while at > done:
-                path.append(last[at])
-                at -= len(last[at])
-            yield from reversed(path)
-            if end < size:
+    for at, piece in chain(v.matcher.iter(text), [(len(text), "")]):
+        while end <= at:
+            if end not in last:  # no piece leads here: the character stands alone
+                last[end] = text[end - 1]
+                if not merges:
+                    total[end] = total[end - 1] - 1e3
+            if end - done >= 2 * longest:
+                # the best paths to all boundaries that pieces can still start from, back to where they meet
+                meet = meeting(set(range(end - longest + 1, end + 1)), last, done)
+                yield from path_between(done, meet, last)
                 last = {k: x for k, x in last.items() if k >= meet}
                 total = {k: x for k, x in total.items() if k >= meet}
                 done = meet
+            end += 1
+        if merges:
+            if end not in last:
+                before = last.get(end - len(piece))
+                if before is not None and (not before or known.get((before, piece)) or v.follows(before, piece)):
+                    last[end] = piece
+        elif (start := end - len(piece)) in total:
+            score = total[start] + v.scores[piece]
+            if end not in total or score > total[end]:
+                last[end], total[end] = piece, score
+    yield from path_between(done, len(text), last)
+
+
+def meeting(alive: set[int], last: dict[int, str], done: int) -> int:
+    """The last boundary that the best paths to all of ``alive`` share."""
+    while len(alive) > 1:
+        far = max(alive)
+        alive.remove(far)
+        alive.add(max(far - len(last[far]), done))
+    return alive.pop()
+
+
+def path_between(start: int, end: int, last: dict[int, str]) -> list[str]:
+    """The pieces of the best path from one boundary to another."""
+    path = []
+    while end > start:
+        path.append(last[end])
+        end -= len(last[end])
+    return path[::-1]
 
 
 class Encoder(dict):
@@ -130,7 +192,7 @@ class Encoder(dict):
     def __init__(self, vocabulary: Vocabulary) -> None:
         super().__init__()
         self.vocabulary = vocabulary
-        self.stretches = re.compile(f"{SPACE}+[^{SPACE}]*" if vocabulary.splits else "(?s).+").findall
+        self.stretches = vocabulary.stretches.findall
 
     def __missing__(self, stretch: str) -> bytes:
         ids = [i for piece in stream_pieces(stretch, self.vocabulary) for i in self.vocabulary.piece_ids(piece)]
