@@ -19,6 +19,8 @@ value.  Nested keys never count.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -112,3 +114,49 @@ def string_field(parsed: Column, name: str) -> Column:
     """The field's value when it is a JSON string, else null (escapes resolved)."""
     v = parsed.getField(name)
     return F.when(_variant_type(v) == F.lit("STRING"), F.try_variant_get(v, "$", "string"))
+
+
+def notice_id(payload: Column) -> Column:
+    """The post id that a deletion notice names at ``delete.status.id``; null if there is no such number."""
+
+    def read(kind: str) -> Column:
+        parsed = F.from_json(payload, f"delete STRUCT<status: STRUCT<id: {kind}>>", JSON_OPTIONS)
+        return parsed.getField("delete").getField("status").getField("id")
+
+    v = read("VARIANT")
+    exact = read("DECIMAL(38,18)").try_cast("bigint")
+    number = F.when(_variant_type(v) == F.lit("DOUBLE"), exact).otherwise(F.try_variant_get(v, "$", "bigint"))
+    return F.when(_is_numeric(v), number)
+
+
+def parse_spare_fields(payload: Column) -> Column:
+    """The fields of a post that can hold its id or text, as variants."""
+    return F.from_json(payload, "id VARIANT, id_str VARIANT, text VARIANT, full_text VARIANT", JSON_OPTIONS)
+
+
+def spare_id(payload: Column, parsed: Column) -> Column:
+    """``id`` if it is a number of 64 bits, else the digits of ``id_str``, else null."""
+    pid, digits = parsed.getField("id"), string_field(parsed, "id_str")
+    return F.coalesce(
+        F.when(_is_numeric(pid), _as_long(payload, pid)),
+        F.when(digits.rlike(r"\A[0-9]+\z"), digits.try_cast("bigint")),
+    )
+
+
+def spare_text(parsed: Column) -> Column:
+    """``text`` if it is a string, else ``full_text`` if that is one, else null."""
+    return F.coalesce(string_field(parsed, "text"), string_field(parsed, "full_text"))
+
+
+def hashtags(payload: Column) -> Column:
+    """The distinct hashtags of a post's ``entities.hashtags``, A-Z in lower case; empty if there are none."""
+    parsed = F.from_json(payload, "entities STRUCT<hashtags: VARIANT>", JSON_OPTIONS)
+    listed = F.try_variant_get(parsed.getField("entities").getField("hashtags"), "$", "array<variant>")
+
+    def tag(entry: Column) -> Column:
+        is_text = _variant_type(F.try_variant_get(entry, "$.text", "variant")) == F.lit("STRING")
+        text = F.when(is_text, F.try_variant_get(entry, "$.text", "string"))
+        return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+    tags = F.array_distinct(F.array_compact(F.transform(listed, tag)))
+    return F.coalesce(tags, F.array().cast("array<string>"))

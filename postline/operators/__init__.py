@@ -16,6 +16,7 @@ from postline.operators.decode import (
     rejected,
     require_fields,
 )
+from postline.operators.feed import first_deliveries, repair_posts, rising_hashtags, withdrawn_ids, without_withdrawn
 from postline.operators.joins import broadcast_if_small, has_at_most
 from postline.operators.layout import spread
 from postline.operators.offsets import (
@@ -44,6 +45,7 @@ __all__ = [
     "decode_posts",
     "drop_malformed",
     "filter_language",
+    "first_deliveries",
     "has_at_most",
     "kafka_starting_offsets",
     "latest_commits",
@@ -53,12 +55,16 @@ __all__ = [
     "reject_counts_per_interval",
     "reject_reason_counts",
     "rejected",
-    "repeated_posts",
     "render_records",
+    "repair_posts",
+    "repeated_posts",
     "require_fields",
+    "rising_hashtags",
     "spread",
     "spread_panes",
     "tokenize",
     "top_words",
     "unread_records",
+    "withdrawn_ids",
+    "without_withdrawn",
 ]

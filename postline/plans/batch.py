@@ -10,7 +10,9 @@ session's shared work root and return what was written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from postline.functions.posts import hashtags
 from postline.operators import (
     advance_commits,
     consumer_backlog as backlog_of,
@@ -22,19 +24,25 @@ from postline.operators import (
     decode_posts as decode,
     drop_malformed as keep_parsed,
     filter_language,
+    first_deliveries,
     latest_commits,
     offset_continuity,
     reject_counts_per_interval,
     reject_reason_counts as reason_counts,
     rejected,
     render_records,
+    repair_posts,
     repeated_posts,
     require_fields,
+    rising_hashtags,
     tokenize,
     top_words,
     unread_records,
+    withdrawn_ids,
+    without_withdrawn,
 )
 from postline.operators.cleaning import DEAD_LETTER_COLUMNS, POST_COLUMNS, clean_decoded
+from postline.operators.text import normalize_text
 from postline.plans.tables import feed_records, offset_commits, topic_partitions
 from postline.plans.workspace import fresh_dir
 from postline.sources.envelope import decode_envelope
@@ -241,6 +249,41 @@ def offset_continuity_check(spark: SparkSession, folder: str) -> DataFrame:
     return offset_continuity(records, topic_partitions(spark, folder))
 
 
+# -- the feed for readers ---------------------------------------------------
+
+
+def unique_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean feed without replays: each accepted post once, as first delivered."""
+    first = first_deliveries(clean_decoded(_decoded(spark, folder)), "text")
+    return first.select("topic", "partition", "offset", "timestamp", "id", "text")
+
+
+def posts_without_deleted(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean posts without those that a deletion notice anywhere in the log withdraws."""
+    decoded = _decoded(spark, folder)
+    return without_withdrawn(clean_decoded(decoded).select(*POST_COLUMNS), withdrawn_ids(decoded))
+
+
+def recovered_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected posts whose id and text could be read from spare fields, cleaned.
+
+    All rejected records are read once into a folder; those that stay
+    rejected go from there to a dead-letter folder.
+    """
+    run = fresh_dir(spark, "recovered_posts")
+    repair_posts(_decoded(spark, folder)).select(*DEAD_LETTER_COLUMNS, "id", "text").write.parquet(f"{run}/repaired")
+    repaired = spark.read.parquet(f"{run}/repaired")
+    usable = F.col("id").isNotNull() & F.col("text").isNotNull()
+    repaired.where(~usable).select(*DEAD_LETTER_COLUMNS).write.parquet(f"{run}/dead_letters")
+    return normalize_text(repaired.where(usable)).select(*POST_COLUMNS, "reason")
+
+
+def trending_hashtags(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sliding window, the ten hashtags that gained most posts over the window before; replays raise nothing."""
+    posts = require_fields(_decoded(spark, folder)).withColumn("hashtags", hashtags(F.col("value")))
+    return rising_hashtags(first_deliveries(posts, "hashtags"), WINDOW_LENGTH, WINDOW_SLIDE, PREVIEW_ROWS)
+
+
 __all__ = [
     "advance_committed_offsets",
     "clean_posts",
@@ -256,8 +299,10 @@ __all__ = [
     "message_envelope",
     "offset_continuity_check",
     "payloads",
+    "posts_without_deleted",
     "reject_counts_per_minute",
     "reject_reason_counts",
+    "recovered_posts",
     "rejected_messages",
     "rendered_records",
     "replayed_posts",
@@ -266,6 +311,8 @@ __all__ = [
     "resume_from_committed_offsets",
     "sliding_word_counts",
     "tokens",
+    "trending_hashtags",
+    "unique_posts",
     "window_preview",
     "word_counts",
     "word_counts_per_second",
