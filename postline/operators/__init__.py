@@ -29,7 +29,7 @@ from postline.operators.offsets import (
     offset_continuity,
     unread_records,
 )
-from postline.operators.quality import reject_counts_per_interval, reject_reason_counts, repeated_posts
+from postline.operators.quality import record_accounts, reject_counts_per_interval, reject_reason_counts, repeated_posts
 from postline.operators.text import normalize_text, render_records, tokenize
 
 __all__ = [
@@ -52,6 +52,7 @@ __all__ = [
     "log_end_offsets",
     "normalize_text",
     "offset_continuity",
+    "record_accounts",
     "reject_counts_per_interval",
     "reject_reason_counts",
     "rejected",

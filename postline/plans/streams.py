@@ -156,6 +156,23 @@ def clean_and_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, f"{run}/posts")
 
 
+def live_application(spark: SparkSession, folder: str, lang: str | None = "en", on_invalid: str = "drop") -> DataFrame:
+    """The whole live application, and what became of every record that arrived.
+
+    Clean posts, dead letters and closed word windows go to folders of the same
+    run.  Returns ``topic, partition, arrived, clean, other_language, rejected``.
+    """
+    run = fresh_dir(spark, "live_application")
+    query = start_clean_and_count(record_stream(spark, folder), f"{run}/posts", f"{run}/dead_letters",
+                                  f"{run}/windows", f"{run}/checkpoint", accounts_path=f"{run}/accounts",
+                                  length=WINDOW_LENGTH, slide=WINDOW_SLIDE, lang=lang, on_invalid=on_invalid,
+                                  trigger=AVAILABLE_NOW)
+    finish(query)
+    counts = ["arrived", "clean", "other_language", "rejected"]
+    batches = _read(spark, f"{run}/accounts")
+    return batches.groupBy("topic", "partition").agg(*[F.sum(c).alias(c) for c in counts])
+
+
 # -- windowed counts --------------------------------------------------------------------
 
 
@@ -241,6 +258,7 @@ __all__ = [
     "clean_sliding_word_count_stream",
     "dead_letter_stream",
     "english_post_stream",
+    "live_application",
     "message_rate_stream",
     "read_topic_stream",
     "record_files_stream",

@@ -25,6 +25,7 @@ from postline.operators.cleaning import DEAD_LETTER_COLUMNS, POST_COLUMNS, clean
 from postline.operators.counts import top_words
 from postline.operators.decode import decode_posts, rejected
 from postline.operators.layout import spread
+from postline.operators.quality import record_accounts
 from postline.operators.text import render_records, tokenize
 from postline.sources.envelope import decode_envelope
 from postline.sources.readers import select_topics
@@ -377,6 +378,7 @@ def start_clean_and_count(
     slide: str | int = "10 seconds",
     delay: str | int = 0,
     late_path: str | None = None,
+    accounts_path: str | None = None,
     lang: str | None = None,
     on_invalid: str = "drop",
     trigger: str = LIVE_TRIGGER,
@@ -394,7 +396,8 @@ def start_clean_and_count(
     ``late_path`` adds a fourth output: the records that arrived behind the
     watermark (``topic, partition, offset, timestamp, watermark,
     closed_windows``), which the window counts leave out of their closed
-    windows.  ``lang`` and ``on_invalid`` guard the clean posts as in
+    windows.  ``accounts_path`` adds the counts of :func:`record_accounts` of
+    every batch.  ``lang`` and ``on_invalid`` guard the clean posts as in
     :func:`start_clean_stream`; arriving records are reported the same way.
     """
     counter = PaneWindowCounter(f"{checkpoint.rstrip('/')}/windows", length, slide, delay)
@@ -406,6 +409,8 @@ def start_clean_and_count(
             posts = clean_decoded(decoded, lang=lang, on_invalid=on_invalid).select(*POST_COLUMNS)
             write_batch(posts, clean_path, batch_id)
             write_batch(rejected(decoded).select(*DEAD_LETTER_COLUMNS), dead_letter_path, batch_id)
+            if accounts_path is not None:
+                write_batch(record_accounts(decoded, lang), accounts_path, batch_id)
             if late_path is not None:
                 late = counter.late_rows(
                     batch.select("topic", "partition", "offset", "timestamp"),
