@@ -1,7 +1,7 @@
 """Run one job over a folder of tables and write its result.
 
     python -m postline clean_posts /data/log-export /data/out/clean_posts
-    spark-submit --master yarn postline/__main__.py sliding_word_counts /data/log-export /data/out/windows
+    PYTHONPATH=. spark-submit --master yarn postline/__main__.py sliding_word_counts /data/log-export /data/out/windows
 
 The result is written as Parquet (or ``--format``) to the output folder; the
 job's own outputs (dead letters, checkpoints, stream folders) go under the

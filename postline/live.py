@@ -1,6 +1,6 @@
 """Run the live application from the command line until it is stopped.
 
-    spark-submit --packages org.apache.spark:spark-sql-kafka-0-10_2.13:4.1.2 postline/live.py \\
+    PYTHONPATH=. spark-submit --packages org.apache.spark:spark-sql-kafka-0-10_2.13:4.1.2 postline/live.py \\
         --brokers broker1:9092,broker2:9092 --topics posts posts-replay \\
         --output /data/live --checkpoint /data/live-checkpoint
 
