@@ -38,11 +38,10 @@ from postline.operators import (
     tokenize,
     top_words,
     unread_records,
-    withdrawn_ids,
-    without_withdrawn,
 )
 from postline.operators.cleaning import DEAD_LETTER_COLUMNS, POST_COLUMNS, clean_decoded
 from postline.operators.text import normalize_text
+from postline.plans.kept_feed import update_feed
 from postline.plans.tables import feed_records, offset_commits, topic_partitions
 from postline.plans.workspace import fresh_dir
 from postline.sources.envelope import decode_envelope
@@ -258,10 +257,13 @@ def unique_posts(spark: SparkSession, folder: str) -> DataFrame:
     return first.select("topic", "partition", "offset", "timestamp", "id", "text")
 
 
-def posts_without_deleted(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean posts without those that a deletion notice anywhere in the log withdraws."""
-    decoded = _decoded(spark, folder)
-    return without_withdrawn(clean_decoded(decoded).select(*POST_COLUMNS), withdrawn_ids(decoded))
+def posts_without_deleted(spark: SparkSession, folder: str, feed: str | None = None) -> DataFrame:
+    """Clean posts without those that a deletion notice anywhere in the log withdraws.
+
+    They are written to the folder ``feed``.  Given the feed of an earlier run,
+    the job adds what is new and takes out what has been withdrawn since.
+    """
+    return update_feed(_decoded(spark, folder), feed or fresh_dir(spark, "posts_without_deleted"))
 
 
 def recovered_posts(spark: SparkSession, folder: str) -> DataFrame:

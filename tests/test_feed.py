@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from frames import bag
 from postline.plans import batch
+from postline.plans.kept_feed import read_feed
 from postline.plans.tables import feed_records
 from postline.sources import ENVELOPE_SCHEMA
 
@@ -60,6 +61,19 @@ def test_notices_withdraw_posts(spark, tmp_path):
     )
 
 
+def test_later_notices_take_posts_out_of_the_kept_feed(spark, tmp_path):
+    feed = f"{tmp_path}/feed"
+    payloads = ['{"id":1,"text":"gone later"}', '{"id":2,"text":"stays"}', '{"id":0,"text":"no id"}']
+    batch.posts_without_deleted(spark, log(spark, tmp_path / "first", payloads), feed)
+    assert bag(read_feed(spark, feed).select("id").collect()) == bag([(1,), (2,), (0,)])
+    payloads += ['{"delete":{"status":{"id":1}}}', '{"id":3,"text":"new"}']
+    batch.posts_without_deleted(spark, log(spark, tmp_path / "second", payloads), feed)
+    assert bag(read_feed(spark, feed).select("offset", "id").collect()) == bag([(1, 2), (2, 0), (4, 3)])
+    # the log has lost the notice, and the post is delivered again
+    batch.posts_without_deleted(spark, log(spark, tmp_path / "third", [None] * 5 + ['{"id":1,"text":"again"}']), feed)
+    assert bag(read_feed(spark, feed).select("offset", "id").collect()) == bag([(1, 2), (2, 0), (4, 3)])
+
+
 @pytest.mark.parametrize(
     ("payload", "expected"),
     [
