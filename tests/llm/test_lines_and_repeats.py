@@ -42,11 +42,18 @@ def test_banded_distance_matches_full_table(spark, edits):
     assert len(set(got.values())) == 2
 
 
+def nearly_equal(a, b):
+    """The stated rule for lines of under 100 characters."""
+    chars, far = min(len(a), len(b)), distance(a, b)
+    x, y = ({tuple(w[i : i + 3]) for i in range(len(w) - 2)} for w in (a.split(" "), b.split(" ")))
+    return far <= (2 if chars >= 20 else 0) or (chars >= 20 and far <= chars // 10 and bool(x & y))
+
+
 def test_lines_match_brute_force(spark):
     """Made-up lines, some of them edited copies of others."""
     rng = random.Random(3)
-    lines = ["".join(rng.choices("abcde rst", k=rng.randrange(15, 60))) for _ in range(25)]
-    lines += [edited(rng, rng.choice(lines), rng.randrange(1, 4)) for _ in range(60)] + ["", "  ", "ok", "no", "ok"]
+    lines = ["".join(rng.choices("abcde rst", k=rng.randrange(8, 60))) for _ in range(25)]
+    lines += [edited(rng, rng.choice(lines), rng.randrange(1, 6)) for _ in range(60)] + ["", "  ", "ok", "no", "ok"]
     docs = [(i, "\n".join(rng.choices(lines, k=rng.randrange(0, 8))), i, "s") for i in range(40)]
     docs += [(None, lines[0] + "\n" + lines[1], 1, "s"), (50, None, 1, "s"), (3, docs[3][1], 3, "s"), (51, "new\r\nnew", 1, None)]
     frame = spark.createDataFrame(docs, "doc_id long, text string, number int, place string")
@@ -58,7 +65,7 @@ def test_lines_match_brute_force(spark):
     for _ in range(20):
         for a in used:
             for b in used:
-                if a < b and min(len(a), len(b)) >= 20 and abs(len(a) - len(b)) < 3 and root[a] != root[b] and distance(a, b) < 3:
+                if a < b and abs(len(a) - len(b)) < 6 and root[a] != root[b] and nearly_equal(a, b):
                     root[a] = root[b] = min(root[a], root[b])
     first = {}
     for place, line in sorted(((d[0] is None, d[0] or 0, n), x) for d in docs if d[1] for n, x in enumerate(d[1].split("\n"))):
@@ -73,6 +80,20 @@ def test_lines_match_brute_force(spark):
     assert Counter(map(tuple, got.collect())) == expected
 
 
+def test_long_lines_with_changed_words_are_copies(spark):
+    """Made-up lines: copies with one word or a few changed, and one with too many changed."""
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(60)]
+    def line(*changed):
+        return " ".join("zzzzzz" if i in changed else w for i, w in enumerate(words))
+
+    medium = " ".join(words[:12])
+    texts = [line(), line(30), line(5, 20, 40, 55), line(*range(20, 32)), medium, medium.replace(words[6], "zzzzzz")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = dict(map(tuple, line_dedup.dedup_lines(docs).collect()))
+    assert got == {0: texts[0], 1: "", 2: "", 3: texts[3], 4: medium, 5: ""}
+
+
 def plain_repeats(texts, window):
     words = [(t or "").encode().split() for t in texts]
     seen = Counter(tuple(w[i : i + window]) for w in words for i in range(len(w) - window + 1))
