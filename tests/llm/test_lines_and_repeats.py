@@ -46,7 +46,7 @@ def nearly_equal(a, b):
     """The stated rule for lines of under 100 characters."""
     chars, far = min(len(a), len(b)), distance(a, b)
     x, y = ({tuple(w[i : i + 3]) for i in range(len(w) - 2)} for w in (a.split(" "), b.split(" ")))
-    return far <= (2 if chars >= 20 else 0) or (chars >= 20 and far <= chars // 10 and bool(x & y))
+    return far <= (2 if chars >= 20 else 1 if chars >= 10 else 0) or (chars >= 20 and far <= chars // 10 and bool(x & y))
 
 
 def test_lines_match_brute_force(spark):
@@ -94,6 +94,13 @@ def test_long_lines_with_changed_words_are_copies(spark):
     assert got == {0: texts[0], 1: "", 2: "", 3: texts[3], 4: medium, 5: ""}
 
 
+def test_short_lines_may_differ_by_one_edit(spark):
+    texts = ["Share this page!", "Share this page", "Share that page", "page 1", "page 2", "a line of nineteen.", "a line of nineteen.."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = [text for _, text in sorted(map(tuple, line_dedup.dedup_lines(docs).collect())) if text]
+    assert kept == ["Share this page!", "Share that page", "page 1", "page 2", "a line of nineteen."]
+
+
 def plain_repeats(texts, window):
     words = [(t or "").encode().split() for t in texts]
     seen = Counter(tuple(w[i : i + window]) for w in words for i in range(len(w) - window + 1))
