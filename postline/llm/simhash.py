@@ -76,7 +76,7 @@ def near_pairs(values: np.ndarray, sizes: np.ndarray, radius: int) -> tuple[np.n
     lanes, source = np.zeros(total * 64, np.uint64), np.full(total * 64, -1)
     lanes[lane], source[lane] = values, np.arange(len(values))
     bits = np.unpackbits(lanes.view(np.uint8).reshape(total, 64, 8), axis=2, bitorder="little")
-    planes = np.packbits(bits.transpose(2, 0, 1), axis=2, bitorder="little").view(np.uint64)[:, :, 0]
+    planes = np.ascontiguousarray(np.packbits(bits.transpose(2, 0, 1), axis=2, bitorder="little")).view(np.uint64)[:, :, 0]
     unused = np.packbits((source < 0).reshape(total, 64), axis=1, bitorder="little").view(np.uint64)[:, 0]
 
     repeat = blocks[group]

@@ -165,3 +165,12 @@ def test_contamination_digest(spark, sf_small):
     assert found.where("contaminated").count() > 0
     assert found.count() == found.select("doc_id").distinct().count() == spark.read.parquet(f"{sf_small}/documents.parquet").count()
     assert found.where(F.col("n_hit") > F.col("n_words")).count() == 0
+
+
+@pytest.mark.parametrize("sizes", [[2], [64], [65], [2, 3]])
+def test_near_pairs_of_few_groups(sizes):
+    values = np.arange(sum(sizes), dtype=np.uint64)
+    group = np.repeat(np.arange(len(sizes)), sizes)
+    i, j = simhash.near_pairs(values, np.array(sizes), 1)
+    want = {(a, b) for a in range(len(values)) for b in range(a) if group[a] == group[b] and (a ^ b).bit_count() <= 1}
+    assert set(zip(i.tolist(), j.tolist(), strict=True)) == want
