@@ -46,6 +46,8 @@ JSON_OPTIONS = {
 
 #: Reads an id in exponent form, or with very many digits, without rounding.
 _EXACT_ID = "id DECIMAL(38,18)"
+#: No number of this size or more fits in 64 bits.
+_BEYOND_LONG = 1e19
 
 #: Rejection reasons, in the order they are tested.
 NULL_PAYLOAD = "null_payload"
@@ -81,10 +83,21 @@ def _is_numeric(v: Column) -> Column:
     return _variant_type(v).rlike(_NUMERIC_VARIANT)
 
 
+def _long_value(v: Column, exact: Column) -> Column:
+    """The whole part of a numeric variant, null beyond 64 bits.
+
+    A variant keeps a number in exponent form, or with very many digits, as a
+    double, which holds 15 digits only; ``exact`` reads it again in full.  That
+    takes time and memory that grow with the exponent, so the double decides
+    first whether any digit can matter.
+    """
+    size = F.abs(F.try_variant_get(v, "$", "double"))
+    read = F.when(size < F.lit(1.0), F.lit(0).cast("bigint")).when(size < F.lit(_BEYOND_LONG), exact)
+    return F.when(_variant_type(v) == F.lit("DOUBLE"), read).otherwise(F.try_variant_get(v, "$", "bigint"))
+
+
 def _as_long(payload: Column, v: Column) -> Column:
-    # a variant keeps such numbers as doubles, which hold 15 digits only
-    exact = F.from_json(payload, _EXACT_ID, JSON_OPTIONS).getField("id").try_cast("bigint")
-    return F.when(_variant_type(v) == F.lit("DOUBLE"), exact).otherwise(F.try_variant_get(v, "$", "bigint"))
+    return _long_value(v, F.from_json(payload, _EXACT_ID, JSON_OPTIONS).getField("id").try_cast("bigint"))
 
 
 def reason(payload: Column, parsed: Column) -> Column:
@@ -124,9 +137,7 @@ def notice_id(payload: Column) -> Column:
         return parsed.getField("delete").getField("status").getField("id")
 
     v = read("VARIANT")
-    exact = read("DECIMAL(38,18)").try_cast("bigint")
-    number = F.when(_variant_type(v) == F.lit("DOUBLE"), exact).otherwise(F.try_variant_get(v, "$", "bigint"))
-    return F.when(_is_numeric(v), number)
+    return F.when(_is_numeric(v), _long_value(v, read("DECIMAL(38,18)").try_cast("bigint")))
 
 
 def parse_spare_fields(payload: Column) -> Column:

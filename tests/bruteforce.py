@@ -52,9 +52,9 @@ def decode(value: bytes | None):
     if isinstance(raw, bool) or not isinstance(raw, (int, Decimal)):
         pid = 0
     else:
-        pid = int(raw)
-        if not LONG_MIN <= pid <= LONG_MAX:
+        if not LONG_MIN - 1 < raw < LONG_MAX + 1:
             return (None, None, None, "id_out_of_range")
+        pid = int(raw) if abs(raw) >= 1 else 0
     lang = obj.get("lang")
     return (pid, obj["text"], lang if isinstance(lang, str) else None, None)
 

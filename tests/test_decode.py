@@ -31,6 +31,9 @@ DECODE_CASES = [
     ('{"id":-9.223372036854775808e18,"text":"a"}', (-(2**63), "a", None, None)),
     ('{"id":9.223372036854775808e18,"text":"a"}', (None, None, None, "id_out_of_range")),
     ('{"id":1e400,"text":"a"}', (None, None, None, "id_out_of_range")),
+    ('{"id":1e100000000,"text":"a"}', (None, None, None, "id_out_of_range")),
+    ('{"id":-1e-100000000,"text":"a"}', (0, "a", None, None)),
+    ('{"id":0e100000000,"text":"a"}', (0, "a", None, None)),
     ('{"id":12.' + "3" * 60 + ',"text":"a"}', (12, "a", None, None)),
     ('{"id":4,"text":"a","x":' + "[" * 900 + "]" * 900 + "}", (4, "a", None, None)),
     ('{"id":5,"text":"a","x":' + "7" * 1001 + "}", (5, "a", None, None)),

@@ -51,6 +51,7 @@ def test_reading_twice_changes_nothing(spark, odd_dir, tmp_path):
 def test_notices_withdraw_posts(spark, tmp_path):
     folder = log(spark, tmp_path, [
         '{"id":1,"text":"gone"}', '{"delete":{"status":{"id":1}}}', '{"id":1,"text":"replayed"}',
+        '{"delete":{"status":{"id":1e100000000}}}', '{"delete":{"status":{"id":1e-100000000}}}',
         '{"id":2,"text":"stays","retweeted_status":{"id":1}}', '{"delete":{"status":{"id":"2"}}}',
         '{"id":3,"text":"gone too"}', '{"delete":{"status":{"id":3.7}},"id":4,"text":"post and notice"}',
         '{"id":null,"text":"no id"}', '{"delete":{"status":{"id":0}}}', '{"delete":5}', '{"delete":{"status":[]}}',
