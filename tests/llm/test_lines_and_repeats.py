@@ -43,16 +43,18 @@ def test_banded_distance_matches_full_table(spark, edits):
 
 
 def nearly_equal(a, b):
-    """The stated rule for lines of under 100 characters."""
-    chars, far = min(len(a), len(b)), distance(a, b)
-    x, y = ({tuple(w[i : i + 3]) for i in range(len(w) - 2)} for w in (a.split(" "), b.split(" ")))
-    return far <= (2 if chars >= 20 else 1 if chars >= 10 else 0) or (chars >= 20 and far <= chars // 10 and bool(x & y))
+    """The stated rule: few words differ, or few characters if a line has few words."""
+    x, y = a.split(" "), b.split(" ")
+    words, chars = min(len(x), len(y)), min(len(a), len(b))
+    by_word = words >= 10 and distance(x, y) <= min(words // 10, 4)
+    return by_word or (max(len(x), len(y)) < 12 and distance(a, b) <= (2 if chars >= 20 else 1 if chars >= 10 else 0))
 
 
 def test_lines_match_brute_force(spark):
     """Made-up lines, some of them edited copies of others."""
     rng = random.Random(3)
     lines = ["".join(rng.choices("abcde rst", k=rng.randrange(8, 60))) for _ in range(25)]
+    lines += ["".join(rng.choices("ab  ", k=rng.randrange(20, 110))) for _ in range(25)]  # many words
     lines += [edited(rng, rng.choice(lines), rng.randrange(1, 6)) for _ in range(60)] + ["", "  ", "ok", "no", "ok"]
     docs = [(i, "\n".join(rng.choices(lines, k=rng.randrange(0, 8))), i, "s") for i in range(40)]
     docs += [(None, lines[0] + "\n" + lines[1], 1, "s"), (50, None, 1, "s"), (3, docs[3][1], 3, "s"), (51, "new\r\nnew", 1, None)]
@@ -62,11 +64,10 @@ def test_lines_match_brute_force(spark):
 
     used = sorted({line for _, text, *_ in docs if text for line in text.split("\n") if line.strip()})
     root = {line: line for line in used}
-    for _ in range(20):
-        for a in used:
-            for b in used:
-                if a < b and abs(len(a) - len(b)) < 6 and root[a] != root[b] and nearly_equal(a, b):
-                    root[a] = root[b] = min(root[a], root[b])
+    links = [(a, b) for a in used for b in used if a < b and nearly_equal(a, b)]
+    for _ in used:
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
     first = {}
     for place, line in sorted(((d[0] is None, d[0] or 0, n), x) for d in docs if d[1] for n, x in enumerate(d[1].split("\n"))):
         if line.strip():
