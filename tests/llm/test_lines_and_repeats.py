@@ -46,7 +46,7 @@ def nearly_equal(a, b):
     """The stated rule: few words differ, or few characters if a line has few words."""
     x, y = a.split(" "), b.split(" ")
     words, chars = min(len(x), len(y)), min(len(a), len(b))
-    by_word = words >= 10 and distance(x, y) <= min(words // 10, 4)
+    by_word = words >= 10 and abs(len(x) - len(y)) <= 1 and distance(x, y) <= min(words // 10, 4)
     return by_word or (max(len(x), len(y)) < 12 and distance(a, b) <= (2 if chars >= 20 else 1 if chars >= 10 else 0))
 
 
