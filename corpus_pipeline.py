@@ -8,17 +8,21 @@ they were given.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postline.llm import contamination, line_dedup, pieces, quality, simhash
 from postline.llm.tables import benchmark, documents, stored, tokenizer_file
+from postline.operators.joins import broadcast_if_small
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    scored = quality.score_quality(docs, quality.quality_weights(spark, folder, docs))
-    return scored.where(F.col("score") >= quality.ACCEPT).select(*docs.columns)
+    name = "score"
+    while name in docs.columns:
+        name += "_"
+    scored = quality.score_quality(docs, quality.quality_weights(spark, folder, docs), name)
+    return scored.where(F.col(name) >= quality.ACCEPT).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,24 +36,28 @@ def _by_text(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    texts = simhash.near_duplicates(_by_text(docs)).distinct()
+    """Keep the document with the smallest id of each group of near copies.
+
+    Which rows go is settled on ids and hashes; texts move only if too many rows
+    go for their list to be broadcast.
+    """
+    groups = simhash.near_duplicates(_by_text(docs)).distinct().select(F.col("doc_id").alias("key"), "component_id")
+    text_key = F.md5(F.coalesce(docs["text"], F.lit("")))
+    named = docs.select("doc_id", text_key.alias("key")).groupBy("doc_id", "key").count().join(groups, "key")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
-    named = docs.select("doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("key"))
-    first = (
-        named.join(texts.select(F.col("doc_id").alias("key"), "component_id"), "key")
-        .groupBy("component_id").agg(F.min(order).alias("first"))
-        .select(F.col("first.doc_id").alias("kept_id"), F.col("first.key").alias("kept_text"))
-    )
-    first = stored(first, "kept-documents")
-    same = docs["doc_id"].eqNullSafe(first["kept_id"]) & (F.md5(F.coalesce(docs["text"], F.lit(""))) == first["kept_text"])
-    kept = docs.join(first, same, "left_semi")
+    first = named.groupBy("component_id").agg(F.min(order).alias("first"))
     # rows that repeat both id and text are told apart by nothing else: one of them stays
-    repeated = kept.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("repeated_id"))
-    repeated = stored(repeated, "repeated-ids")
-    again = kept["doc_id"].eqNullSafe(repeated["repeated_id"])
-    single = kept.join(repeated, again, "left_anti")
-    return single.unionAll(kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"]))
+    listed = named.join(first, "component_id").select(
+        F.col("doc_id").alias("gone_id"), F.col("key").alias("gone_key"), (order == F.col("first")).alias("stays"), "count"
+    ).where("NOT stays OR count > 1")
+    listed = stored(listed, "repeated-documents")
+    gone, repeated = broadcast_if_small(listed), broadcast_if_small(listed.where("stays"))
+
+    def same(rows: DataFrame) -> Column:
+        return docs["doc_id"].eqNullSafe(rows["gone_id"]) & (text_key == rows["gone_key"])
+
+    single = docs.join(gone, same(gone), "left_anti")
+    return single.unionAll(docs.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_contaminated_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -144,15 +144,15 @@ def hash_texts(texts: pa.Array) -> np.ndarray:
     return sums[words.first[1:]] - sums[words.first[:-1]]
 
 
-def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``docs`` with a last column ``score``: how likely a text is of good quality, 0 to 1.
+def score_quality(docs: DataFrame, weights: np.ndarray, name: str = "score") -> DataFrame:
+    """``docs`` with a last column ``name``: how likely a text is of good quality, 0 to 1.
 
     Null and empty texts get the score of the bias alone.  A column of
-    ``docs`` named ``score`` is replaced.
+    ``docs`` with that name is replaced.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(weights)  # of fixed size
-    docs = docs.drop("score")
+    docs = docs.drop(name)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         w = shared.value
@@ -160,9 +160,9 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
             for part in byte_slices(batch, "text"):
                 m = margins(part.column("text"), w[:-1], w[-1])
                 scores = pa.array(1 / (1 + np.exp(-np.clip(m, -35, 35))))
-                yield pa.RecordBatch.from_arrays([*part.columns, scores], [*part.schema.names, "score"])
+                yield pa.RecordBatch.from_arrays([*part.columns, scores], [*part.schema.names, name])
 
-    schema = StructType([*docs.schema, StructField("score", DoubleType())])
+    schema = StructType([*docs.schema, StructField(name, DoubleType())])
     return docs.mapInArrow(score, schema)
 
 

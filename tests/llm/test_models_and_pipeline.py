@@ -112,6 +112,8 @@ def test_pipeline_on_odd_rows(spark, sf_small):
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_words int")
     kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, sf_small).collect()
     assert sorted((r.doc_id or 0, r.n_words) for r in kept) == [(0, 2), (5, 1), (6, 1)]
+    scored = docs.withColumn("score", F.lit("own"))
+    assert corpus_pipeline.keep_good_texts(spark, scored, sf_small).schema == scored.schema
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), sf_small).count() == 0
         assert stage(spark, docs, sf_small).count() >= 0
