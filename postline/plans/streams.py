@@ -26,6 +26,7 @@ from postline.streaming import (
     LIVE_TRIGGER,
     drop_batch_column,
     idempotent_writer,
+    landed_word_counts,
     start_batch_sink,
     start_clean_and_count,
     start_clean_stream,
@@ -142,6 +143,13 @@ def batch_sink_records(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, f"{run}/posts")
 
 
+def _finish_windows(spark: SparkSession, run: str) -> None:
+    """Add up the pane counts that a run landed to windows, and write those that closed."""
+    counts = landed_word_counts(spark, f"{run}/checkpoint", WINDOW_LENGTH, WINDOW_SLIDE)
+    finish(start_window_counts(counts, f"{run}/windows", f"{run}/windows_checkpoint", trigger=AVAILABLE_NOW,
+                               state_partitions=state_partitions(spark)))
+
+
 def clean_and_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     """One read of the log feeding clean posts, dead letters and window counts.
 
@@ -149,10 +157,9 @@ def clean_and_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     the sibling folders of the same run.
     """
     run = fresh_dir(spark, "clean_and_count_stream")
-    query = start_clean_and_count(record_stream(spark, folder), f"{run}/posts", f"{run}/dead_letters",
-                                  f"{run}/windows", f"{run}/checkpoint", length=WINDOW_LENGTH,
-                                  slide=WINDOW_SLIDE, trigger=AVAILABLE_NOW)
-    finish(query)
+    finish(start_clean_and_count(record_stream(spark, folder), f"{run}/posts", f"{run}/dead_letters",
+                                 f"{run}/checkpoint", pane=WINDOW_SLIDE, trigger=AVAILABLE_NOW))
+    _finish_windows(spark, run)
     return _read(spark, f"{run}/posts")
 
 
@@ -163,11 +170,10 @@ def live_application(spark: SparkSession, folder: str, lang: str | None = "en",
     run.  Returns ``topic, partition, arrived, clean, other_language, rejected``.
     """
     run = fresh_dir(spark, "live_application")
-    query = start_clean_and_count(record_stream(spark, folder), f"{run}/posts", f"{run}/dead_letters",
-                                  f"{run}/windows", f"{run}/checkpoint", accounts_path=f"{run}/accounts",
-                                  length=WINDOW_LENGTH, slide=WINDOW_SLIDE, lang=lang, on_invalid=on_invalid,
-                                  trigger=AVAILABLE_NOW)
-    finish(query)
+    finish(start_clean_and_count(record_stream(spark, folder), f"{run}/posts", f"{run}/dead_letters",
+                                 f"{run}/checkpoint", pane=WINDOW_SLIDE, accounts_path=f"{run}/accounts", lang=lang,
+                                 on_invalid=on_invalid, trigger=AVAILABLE_NOW))
+    _finish_windows(spark, run)
     counts = ["arrived", "clean", "other_language", "rejected"]
     batches = _read(spark, f"{run}/accounts")
     return batches.groupBy("topic", "partition").agg(*[F.sum(c).alias(c) for c in counts])

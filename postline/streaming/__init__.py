@@ -5,12 +5,14 @@ from postline.streaming.jobs import (
     AVAILABLE_NOW,
     INGEST_METRICS,
     LIVE_TRIGGER,
+    landed_word_counts,
     observe_ingest,
     start_batch_sink,
     start_clean_and_count,
     start_clean_stream,
     start_dead_letter_stream,
     start_for_each_batch,
+    start_late_records,
     start_record_stream,
     start_rendered_stream,
     start_window_counts,
@@ -19,7 +21,7 @@ from postline.streaming.jobs import (
     windowed_message_counts,
     windowed_word_counts,
 )
-from postline.streaming.panes import PaneWindowCounter
+from postline.streaming.panes import count_panes, land_panes
 from postline.streaming.sinks import batch_path, drop_batch_column, idempotent_writer, write_batch
 
 __all__ = [
@@ -27,15 +29,18 @@ __all__ = [
     "AVAILABLE_NOW",
     "INGEST_METRICS",
     "LIVE_TRIGGER",
-    "PaneWindowCounter",
     "batch_path",
+    "count_panes",
     "drop_batch_column",
     "idempotent_writer",
+    "land_panes",
+    "landed_word_counts",
     "start_batch_sink",
     "start_clean_and_count",
     "start_clean_stream",
     "start_dead_letter_stream",
     "start_for_each_batch",
+    "start_late_records",
     "observe_ingest",
     "start_record_stream",
     "start_rendered_stream",

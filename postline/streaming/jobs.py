@@ -16,11 +16,15 @@ stop.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from postline.functions.time import epoch_micros, parse_seconds, window_end_seconds
+from postline.functions.time import MICROS_PER_SECOND, epoch_micros, parse_seconds, window_end_seconds
 from postline.operators.cleaning import DEAD_LETTER_COLUMNS, POST_COLUMNS, clean_decoded
 from postline.operators.counts import top_words
 from postline.operators.decode import decode_posts, rejected
@@ -29,7 +33,7 @@ from postline.operators.quality import record_accounts
 from postline.operators.text import render_records, tokenize
 from postline.sources.envelope import decode_envelope
 from postline.sources.readers import select_topics
-from postline.streaming.panes import PaneWindowCounter
+from postline.streaming.panes import count_panes, land_panes, read_panes
 from postline.streaming.sinks import BatchFunction, write_batch
 
 AVAILABLE_NOW = "available-now"
@@ -236,6 +240,9 @@ EPOCH_GUARD_SECONDS = 86_400
 
 _EVENT = "__event_time"
 
+#: Groups among which records are dealt to find late ones.
+LATE_GROUPS = 4096
+
 
 #: Pass as ``ts`` to window on arrival: the processing time of each micro-batch.
 ARRIVAL_TIME = "__arrival"
@@ -367,17 +374,17 @@ def start_window_preview(
     return _start(writer, checkpoint, trigger, name, frame=counts, state_partitions=state_partitions)
 
 
+def _panes_path(checkpoint: str) -> str:
+    return f"{checkpoint.rstrip('/')}/panes"
+
+
 def start_clean_and_count(
     records: DataFrame,
     clean_path: str,
     dead_letter_path: str,
-    windows_path: str,
     checkpoint: str,
     *,
-    length: str | int = "100 seconds",
-    slide: str | int = "10 seconds",
-    delay: str | int = 0,
-    late_path: str | None = None,
+    pane: str | int = "10 seconds",
     accounts_path: str | None = None,
     lang: str | None = None,
     on_invalid: str = "drop",
@@ -387,20 +394,17 @@ def start_clean_and_count(
 ) -> StreamingQuery:
     """The whole application from one read of the log.
 
-    Every micro-batch is read once and feeds three outputs: clean posts,
-    dead letters, and raw-token counts over sliding windows, emitted once
-    per closed window.  Window state lives in the checkpoint folder next to
-    the source offsets (see :class:`PaneWindowCounter`), and every output is
-    written per batch id, so a restart loses and repeats nothing.
-
-    ``late_path`` adds a fourth output: the records that arrived behind the
-    watermark (``topic, partition, offset, timestamp, watermark,
-    closed_windows``), which the window counts leave out of their closed
-    windows.  ``accounts_path`` adds the counts of :func:`record_accounts` of
-    every batch.  ``lang`` and ``on_invalid`` guard the clean posts as in
+    Every micro-batch is read once and feeds three outputs: clean posts, dead
+    letters, and raw-token counts per ``pane`` of record time, which
+    :func:`landed_word_counts` adds up to windows in a second query.  The pane
+    counts are landed in the checkpoint folder, and every output is written per
+    batch id, so a restart loses and repeats nothing.
+
+    ``accounts_path`` adds the counts of :func:`record_accounts` of every
+    batch.  ``lang`` and ``on_invalid`` guard the clean posts as in
     :func:`start_clean_stream`; arriving records are reported the same way.
     """
-    counter = PaneWindowCounter(f"{checkpoint.rstrip('/')}/windows", length, slide, delay)
+    pane_s = parse_seconds(pane)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = spread(batch, spread_to).persist()
@@ -411,16 +415,82 @@ def start_clean_and_count(
             write_batch(rejected(decoded).select(*DEAD_LETTER_COLUMNS), dead_letter_path, batch_id)
             if accounts_path is not None:
                 write_batch(record_accounts(decoded, lang), accounts_path, batch_id)
-            if late_path is not None:
-                late = counter.late_rows(
-                    batch.select("topic", "partition", "offset", "timestamp"),
-                    counter.previous_mark(batch.sparkSession, batch_id),
-                )
-                write_batch(late, late_path, batch_id)
-            words = tokenize(batch, "value", ["timestamp"])
-            counter.advance(batch, words, batch_id, lambda w: write_batch(w, windows_path, batch_id))
+            land_panes(count_panes(tokenize(batch, "value", ["timestamp"]), pane_s), _panes_path(checkpoint), batch_id)
         finally:
             decoded.unpersist()
             batch.unpersist()
 
     return start_for_each_batch(observe_ingest(records), write, checkpoint, trigger=trigger, name=name)
+
+
+def landed_word_counts(
+    spark: SparkSession,
+    checkpoint: str,
+    length: str | int = "100 seconds",
+    slide: str | int = "10 seconds",
+    *,
+    delay: str | int = 0,
+) -> DataFrame:
+    """Streaming word counts per window, ``window_end, word, n``, from landed pane counts.
+
+    ``checkpoint`` is that of the :func:`start_clean_and_count` query, which may
+    run at the same time; the query over these counts needs a checkpoint of its
+    own.  Windows and late words are treated as in :func:`windowed_word_counts`.
+    ``length`` and ``slide`` must be multiples of the pane.
+    """
+    length_s, slide_s = parse_seconds(length), parse_seconds(slide)
+    panes, shift_s = _event_time(read_panes(spark, _panes_path(checkpoint)), "timestamp", slide_s, parse_seconds(delay))
+    window = F.window(F.col(_EVENT), f"{length_s} seconds", f"{slide_s} seconds")
+    counts = panes.groupBy(window.alias("w"), "word").agg(F.sum("n").alias("n"))
+    return counts.select(_window_end(shift_s), "word", "n")
+
+
+# -- late records ---------------------------------------------------------------
+
+
+def start_late_records(
+    records: DataFrame,
+    path: str,
+    checkpoint: str,
+    *,
+    length: str | int = "100 seconds",
+    slide: str | int = "10 seconds",
+    delay: str | int = 0,
+    trigger: str = LIVE_TRIGGER,
+    name: str | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Write the records that arrive behind the watermark of a windowed job.
+
+    Adds ``watermark``, the one Spark held when the record arrived, and
+    ``closed_windows``, how many of the record's windows had closed by then: a
+    record counts only in its other windows.  Records are dealt to tasks by
+    position, and no state is kept for them.
+    """
+    length_s, slide_s = parse_seconds(length), parse_seconds(slide)
+    narrow = records.select("topic", "partition", "offset", "timestamp")
+    stream, shift_s = _event_time(narrow, "timestamp", slide_s, parse_seconds(delay))
+
+    def behind(_key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        mark = state.getCurrentWatermarkMs() * 1000
+        for part in parts:
+            late = part[part["at"] < mark]
+            yield late[["topic", "partition", "offset", "at"]].assign(mark=mark)
+
+    dealt = stream.select(
+        "topic", "partition", "offset", F.unix_micros(_EVENT).alias("at"), _EVENT,
+        F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(LATE_GROUPS)).alias("deal"),
+    )
+    late = dealt.groupBy("deal").applyInPandasWithState(
+        behind, "topic string, partition int, offset long, at long, mark long", "seen boolean", "append",
+        GroupStateTimeout.NoTimeout,
+    )
+    slide_us, shift_us = slide_s * MICROS_PER_SECOND, shift_s * MICROS_PER_SECOND
+    closed = F.floor(F.col("mark") / slide_us) - F.floor(F.col("at") / slide_us)
+    rows = late.where(closed > 0).select(
+        "topic", "partition", "offset",
+        F.timestamp_micros(F.col("at") - shift_us).alias("timestamp"),
+        F.timestamp_micros(F.col("mark") - shift_us).alias("watermark"),
+        F.least(closed, F.lit(length_s // slide_s)).cast("int").alias("closed_windows"),
+    )
+    return _start(_to_files(rows, path), checkpoint, trigger, name, frame=rows, state_partitions=state_partitions)

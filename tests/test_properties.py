@@ -125,17 +125,22 @@ _ROWS = st.lists(st.tuples(st.integers(0, 400_000_000), st.sampled_from(["a", "b
 def test_window_state_matches_a_simulation(spark, tmp_path_factory, batches):
     import datetime as dt
 
-    from postline.streaming import PaneWindowCounter
+    from postline.plans.streams import finish
+    from postline.streaming import AVAILABLE_NOW, count_panes, land_panes, landed_word_counts, start_window_counts
 
     base_us = int(dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
     batches = [[(base_us + t, w) for t, w in rows] for rows in batches]
-    counter = PaneWindowCounter(str(tmp_path_factory.mktemp("state")))
-    got = []
+    run = str(tmp_path_factory.mktemp("state"))
+    got, seen = [], {}
     for batch_id, rows in enumerate(batches):
         frame = spark.createDataFrame([(t, w) for t, w in rows], "t long, word string").select(
             F.timestamp_micros("t").alias("timestamp"), "word"
         )
-        out: list = []
-        counter.advance(frame, frame, batch_id, lambda w: out.extend(w.collect()))
-        got.append({(r.window_end, r.word): r.n for r in out})
+        land_panes(count_panes(frame, 10), f"{run}/panes", batch_id)
+        finish(start_window_counts(landed_word_counts(spark, run), f"{run}/out", f"{run}/ckpt", trigger=AVAILABLE_NOW))
+        written = spark.read.schema("window_end long, word string, n long").parquet(f"{run}/out").collect()
+        assert len(written) == len({(r.window_end, r.word) for r in written})  # no window is emitted twice
+        now = {(r.window_end, r.word): r.n for r in written}
+        got.append({key: n for key, n in now.items() if key not in seen})
+        seen = now
     assert got == _simulate_windows(batches)

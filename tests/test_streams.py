@@ -16,6 +16,7 @@ from postline.streaming import (
     AVAILABLE_NOW,
     drop_batch_column,
     idempotent_writer,
+    landed_word_counts,
     start_clean_and_count,
     start_clean_stream,
     start_window_counts,
@@ -47,6 +48,13 @@ def _land(spark, folder, rows, run):
     spark.createDataFrame(records, ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
 
 
+def _clean_and_count(source, posts, dead, windows, ckpt):
+    """Run the one-read job and its window query over all that is there."""
+    finish(start_clean_and_count(source, posts, dead, ckpt, trigger=AVAILABLE_NOW))
+    counts = landed_word_counts(source.sparkSession, ckpt)
+    finish(start_window_counts(counts, windows, f"{ckpt}/windows", trigger=AVAILABLE_NOW))
+
+
 def _by_window(rows):
     base = int(BASE.timestamp())
     out: dict[int, dict[str, int]] = {}
@@ -74,8 +82,7 @@ def test_one_read_job_restarts_like_spark_windows(spark, tmp_path):
     seen: set = set()
     for run, rows in enumerate(RUNS):
         _land(spark, landing, rows, run)
-        finish(start_clean_and_count(read_record_stream(spark, landing), posts, dead, windows, ckpt,
-                                     trigger=AVAILABLE_NOW))
+        _clean_and_count(read_record_stream(spark, landing), posts, dead, windows, ckpt)
         everything = {tuple(r) for r in spark.read.parquet(windows).select("window_end", "word", "n").collect()}
         new = everything - seen
         seen = everything
@@ -90,7 +97,7 @@ def test_one_read_job_matches_batch_results(spark, request, which, tmp_path):
     sf_small = request.getfixturevalue(which)
     posts, dead, windows, ckpt = (str(tmp_path / p) for p in ("posts", "dead", "windows", "checkpoint"))
     source = read_record_stream(spark, sf_small, file_glob="feed_records.parquet")
-    finish(start_clean_and_count(source, posts, dead, windows, ckpt, trigger=AVAILABLE_NOW))
+    _clean_and_count(source, posts, dead, windows, ckpt)
 
     def read(path):
         return drop_batch_column(spark.read.parquet(path))
@@ -118,8 +125,7 @@ def test_window_state_over_many_batches_matches_spark(spark, sf_small, tmp_path)
         part.coalesce(1).write.mode("append").parquet(staged)
         counts = windowed_word_counts(read_record_stream(spark, staged), "100 seconds", "10 seconds")
         finish(start_window_counts(counts, spark_out, spark_ckpt, trigger=AVAILABLE_NOW))
-        finish(start_clean_and_count(read_record_stream(spark, staged), mine["posts"], mine["dead"],
-                                     mine["windows"], mine["ckpt"], trigger=AVAILABLE_NOW))
+        _clean_and_count(read_record_stream(spark, staged), mine["posts"], mine["dead"], mine["windows"], mine["ckpt"])
     expected = bag(spark_rows(spark.read.parquet(spark_out)))
     got = bag(spark_rows(spark.read.parquet(mine["windows"]), ["window_end", "word", "n"]))
     assert got == expected
@@ -230,18 +236,23 @@ def test_table_stream_reads_file_or_folder_layout(spark, sf_small, tmp_path):
         read_table_stream(spark, str(tmp_path / "no_such_table.parquet"))
 
 
-def test_window_state_keeps_only_recent_versions(spark, tmp_path):
-    from postline.streaming import PaneWindowCounter
-
-    counter = PaneWindowCounter(str(tmp_path / "state"), retain=2)
-    # made-up one-record batches, fifteen seconds apart
-    for batch_id, t in enumerate([1, 15, 30, 45]):
-        rows = [(None, bytearray(b"a b"), "posts", 0, batch_id, BASE + dt.timedelta(seconds=t), 0)]
-        records = spark.createDataFrame(rows, ENVELOPE_SCHEMA)
-        words = records.select("timestamp", F.explode(F.split(F.col("value").cast("string"), " ")).alias("word"))
-        counter.advance(records, words, batch_id, lambda w: w.collect())
-    kept = sorted(p.name for p in (tmp_path / "state" / "panes").iterdir())
-    assert kept == ["batch_id=2", "batch_id=3"]
+def test_pane_counts_are_landed_once(spark, tmp_path):
+    """A batch handed over again, whole or cut off before its last step, is landed once."""
+    from postline.streaming import count_panes, land_panes
+    from postline.streaming.panes import read_panes
+
+    path = str(tmp_path / "panes")
+    # made-up words, of which two fall in one pane
+    rows = [(BASE + dt.timedelta(seconds=t), w) for t, w in [(1, "a"), (4, "a"), (11, "a"), (2, None)]]
+    panes = count_panes(spark.createDataFrame(rows, "timestamp timestamp, word string"), 10)
+    panes.write.parquet(f"{path}/_batch-0")  # what a lost attempt leaves behind
+    for batch_id in (0, 0, 1):
+        land_panes(panes, path, batch_id)
+    out = str(tmp_path / "out")
+    stream = read_panes(spark, path).writeStream.format("parquet").option("path", out)
+    finish(stream.option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start())
+    got = sorted((str(r.word), r.n) for r in spark.read.parquet(out).collect())
+    assert got == [("None", 1)] * 2 + [("a", 1)] * 2 + [("a", 2)] * 2
 
 
 def test_live_job_validation_mode_fails_and_commits_no_posts(spark, sf_small, tmp_path):
