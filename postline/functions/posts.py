@@ -140,6 +140,16 @@ def notice_id(payload: Column) -> Column:
     return F.when(_is_numeric(v), _long_value(v, read("DECIMAL(38,18)").try_cast("bigint")))
 
 
+def user_id(payload: Column) -> Column:
+    """The id of the account that wrote a post, from its object ``user``; null if it is no number of 64 bits, or 0."""
+    user = F.from_json(payload, "user STRING", JSON_OPTIONS).getField("user")
+    # an object and a string that holds one read alike as text
+    quoted = _variant_type(F.from_json(payload, "user VARIANT", JSON_OPTIONS).getField("user")) == F.lit("STRING")
+    v = F.from_json(user, "id VARIANT", JSON_OPTIONS).getField("id")
+    found = F.when(_is_numeric(v), _as_long(user, v))
+    return F.when(~F.coalesce(quoted, F.lit(False)) & (found != 0), found)
+
+
 def parse_spare_fields(payload: Column) -> Column:
     """The fields of a post that can hold its id or text, as variants."""
     return F.from_json(payload, "id VARIANT, id_str VARIANT, text VARIANT, full_text VARIANT", JSON_OPTIONS)

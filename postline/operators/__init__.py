@@ -16,7 +16,14 @@ from postline.operators.decode import (
     rejected,
     require_fields,
 )
-from postline.operators.feed import first_deliveries, repair_posts, rising_hashtags, withdrawn_ids, without_withdrawn
+from postline.operators.feed import (
+    first_deliveries,
+    repair_posts,
+    rising_hashtags,
+    sessions,
+    withdrawn_ids,
+    without_withdrawn,
+)
 from postline.operators.joins import broadcast_if_small, has_at_most
 from postline.operators.layout import spread
 from postline.operators.offsets import (
@@ -61,6 +68,7 @@ __all__ = [
     "repeated_posts",
     "require_fields",
     "rising_hashtags",
+    "sessions",
     "spread",
     "spread_panes",
     "tokenize",

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postline.functions.posts import hashtags
+from postline.functions.posts import hashtags, user_id
 from postline.operators import (
     advance_commits,
     consumer_backlog as backlog_of,
@@ -35,6 +35,7 @@ from postline.operators import (
     repeated_posts,
     require_fields,
     rising_hashtags,
+    sessions,
     tokenize,
     top_words,
     unread_records,
@@ -42,6 +43,7 @@ from postline.operators import (
 from postline.operators.cleaning import DEAD_LETTER_COLUMNS, POST_COLUMNS, clean_decoded
 from postline.operators.text import normalize_text
 from postline.plans.kept_feed import update_feed
+from postline.plans.log_archive import archive_records
 from postline.plans.tables import feed_records, offset_commits, topic_partitions
 from postline.plans.workspace import fresh_dir
 from postline.sources.envelope import decode_envelope
@@ -257,6 +259,25 @@ def unique_posts(spark: SparkSession, folder: str) -> DataFrame:
     return first.select("topic", "partition", "offset", "timestamp", "id", "text")
 
 
+def log_archive(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
+    """The raw log kept by topic and hour in the folder ``archive``, each record once; shown as text.
+
+    Given the archive of an earlier run, the job adds only what it lacks.
+    """
+    kept = archive_records(feed_records(spark, folder), archive or fresh_dir(spark, "log_archive"))
+    return decode_envelope(kept).select("topic", "partition", "offset", "hour", "key", "value", "timestamp", "timestampType")
+
+
+def poster_sessions(spark: SparkSession, folder: str, gap: str = "30 minutes") -> DataFrame:
+    """Bursts of posting: each account's posts in sessions that end after a silence longer than ``gap``.
+
+    Replays add nothing, and records without a time of their own are left out.
+    """
+    timed = feed_records(spark, folder).where("timestampType <> -1")
+    posts = require_fields(decode(timed)).withColumn("user_id", user_id(F.col("value")))
+    return sessions(first_deliveries(posts, "user_id").where("user_id IS NOT NULL"), gap)
+
+
 def posts_without_deleted(spark: SparkSession, folder: str, feed: str | None = None) -> DataFrame:
     """Clean posts without those that a deletion notice anywhere in the log withdraws.
 
@@ -297,10 +318,12 @@ __all__ = [
     "english_clean_posts",
     "english_posts",
     "latest_committed_offsets",
+    "log_archive",
     "message_counts_per_second",
     "message_envelope",
     "offset_continuity_check",
     "payloads",
+    "poster_sessions",
     "posts_without_deleted",
     "reject_counts_per_minute",
     "reject_reason_counts",

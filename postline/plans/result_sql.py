@@ -55,6 +55,15 @@ SELECT CASE WHEN key IS NULL THEN NULL ELSE coalesce(try(decode(key)), '?') END
 FROM records
 """
 
+# The archive holds each position of the log once, under the start of its UTC hour.
+LOG_ARCHIVE_SQL = f"""
+WITH {_RECORDS}
+SELECT DISTINCT topic, "partition", "offset", floor(epoch_us("timestamp") / 3600000000)::BIGINT * 3600 AS hour,
+       CASE WHEN key IS NULL THEN NULL ELSE coalesce(try(decode(key)), '?') END AS key,
+       value, "timestamp", timestampType
+FROM records
+"""
+
 PAYLOADS_SQL = f"""
 WITH {_RECORDS}
 SELECT topic, "partition", "offset", "timestamp", value FROM records

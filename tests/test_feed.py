@@ -9,9 +9,11 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import bruteforce
 from frames import bag
 from postline.plans import batch
 from postline.plans.kept_feed import read_feed
+from postline.plans.log_archive import archive_records, read_archive
 from postline.plans.tables import feed_records
 from postline.sources import ENVELOPE_SCHEMA
 
@@ -123,3 +125,66 @@ def test_rising_hashtags_match_a_plain_count(spark, tmp_path):
 def test_every_record_ends_somewhere(spark, odd_dir):
     recovered = batch.recovered_posts(spark, odd_dir).count()
     assert 0 <= recovered <= batch.rejected_messages(spark, odd_dir).where(F.col("reason") != "malformed").count()
+
+
+def test_archive_is_the_same_however_often_and_in_whatever_portions(spark, odd_dir, tmp_path):
+    records = feed_records(spark, odd_dir)
+    once = bag(archive_records(records, f"{tmp_path}/once").collect())
+    portions = [records.where("offset % 3 = 0"), records.where("offset % 3 <> 1"), records, records.limit(0), records]
+    for portion in portions:
+        archive_records(portion, f"{tmp_path}/portions")
+    assert bag(read_archive(spark, f"{tmp_path}/portions").collect()) == once
+    envelope = ENVELOPE_SCHEMA.fieldNames()  # bytes, nulls and times are those of the log
+    assert bag(read_archive(spark, f"{tmp_path}/once").select(envelope).collect()) == bag(records.distinct().collect())
+
+
+def test_archive_keeps_topic_names_and_starts_empty(spark, tmp_path):
+    # made-up records of a topic whose name reads as a number, before and at the start of 1970
+    rows = [(b"", None, "007", 0, i, START.replace(year=1970, month=1, day=1) + dt.timedelta(milliseconds=i - 1), -1) for i in (0, 1)]
+    path = f"{tmp_path}/archive"
+    assert archive_records(spark.createDataFrame([], ENVELOPE_SCHEMA), path).isEmpty()
+    found = archive_records(spark.createDataFrame(rows, ENVELOPE_SCHEMA), path)
+    assert sorted((r.topic, r.hour, bytes(r.key), r.value) for r in found.collect()) == [("007", -3600, b"", None), ("007", 0, b"", None)]
+
+
+def test_sessions_end_after_silence(spark, tmp_path):
+    def post(i, user):
+        return f'{{"id":{i},"text":"t","user":{user}}}'
+
+    folder = log(spark, tmp_path, [
+        (0, post(1, '{"id":7}')), (1800, post(2, '{"id":7.9}')), (3601, post(3, '{"id":7}')),  # the gap itself, and a second more
+        (3000, post(1, '{"id":7}')),  # a replay
+        (10, post(4, '{"id":8,"id":9}')), (20, post(5, '{"id":9},"user":{"id":1}')),
+        post(6, '{"id":"7"}'), post(7, '{"id":0}'), post(8, '"{\\"id\\":7}"'), post(9, "null"), post(10, '{"id":1e30}'), '{"id":11,"text":"t"}',
+    ])
+    found = [(r.user_id, *((t - START.replace(tzinfo=t.tzinfo)).seconds for t in (r.session_start, r.session_end)), r.posts)
+             for r in batch.poster_sessions(spark, folder).collect()]
+    assert sorted(found) == [(1, 20, 20, 1), (7, 0, 1800, 2), (7, 3601, 3601, 1), (9, 10, 10, 1)]
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_sessions_match_plain_python(spark, request, which):
+    folder = request.getfixturevalue(which)
+    first = {}
+    for r in feed_records(spark, folder).where("timestampType <> -1").collect():
+        post_id, _, _, reason = bruteforce.decode(r.value)
+        if reason is None:
+            place = (r.timestamp, r.topic, r.partition, r.offset)
+            key = post_id or place[1:]
+            first[key] = min(first.get(key, (place,)), (place, r.value), key=lambda x: x[0]) if key in first else (place, r.value)
+    times = defaultdict(list)
+    for place, value in first.values():
+        user = json.JSONDecoder().raw_decode(bruteforce.utf8(value).lstrip())[0].get("user")
+        number = user.get("id") if isinstance(user, dict) else None
+        if isinstance(number, (int, float)) and not isinstance(number, bool) and int(number) != 0 and abs(number) < 2**63:
+            times[int(number)].append(place[0])
+    expected = Counter()
+    for user_id, seen in times.items():
+        start = before = None
+        n = 0
+        for t in [*sorted(seen), None]:
+            if before is not None and (t is None or t - before > dt.timedelta(minutes=30)):
+                expected[(user_id, start, before, n)] += 1
+                start, n = None, 0
+            start, before, n = start or t, t, n + 1
+    assert Counter(tuple(r) for r in batch.poster_sessions(spark, folder).collect()) == expected

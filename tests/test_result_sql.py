@@ -10,6 +10,7 @@ from postline.plans import result_sql as sql
 
 CASES = {
     "message_envelope": (batch.message_envelope, sql.MESSAGE_ENVELOPE_SQL),
+    "log_archive": (batch.log_archive, sql.LOG_ARCHIVE_SQL),
     "payloads": (batch.payloads, sql.PAYLOADS_SQL),
     "tokens": (batch.tokens, sql.TOKENS_SQL),
     "word_counts": (batch.word_counts, sql.WORD_COUNTS_SQL),
