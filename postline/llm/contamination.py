@@ -83,6 +83,15 @@ def item_windows(texts: list[str | None], length: int = WINDOW) -> tuple[np.ndar
     return np.vstack(rows).view(np.int64), np.array(items, np.int64)
 
 
+def distinct_windows(windows: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each window once, with its items: those of window ``i`` are ``items[first[i]:first[i + 1]]``."""
+    if not len(windows):
+        return windows, np.zeros(1, np.int64), items
+    distinct, number = np.unique(windows, axis=0, return_inverse=True)
+    pairs = np.unique(np.column_stack([number.ravel(), items]), axis=0)
+    return distinct, np.searchsorted(pairs[:, 0], np.arange(len(distinct) + 1)), pairs[:, 1]
+
+
 def find_windows(
     terms: np.ndarray, postings: np.ndarray, positions: np.ndarray, windows: np.ndarray, slop: int = 0
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -154,11 +163,12 @@ def find_items(index: DataFrame, items: DataFrame, window: int = WINDOW, slop: i
     )
     found = None
     for ids, texts in _blocks(items):
-        windows, owner = item_windows(texts, window)
-        shared = spark.sparkContext.broadcast((windows, owner, ids))  # BLOCK_WORDS windows at most, or one item
+        windows, first, owner = distinct_windows(*item_windows(texts, window))
+        shared = spark.sparkContext.broadcast((windows, first, owner, ids))  # BLOCK_WORDS windows at most, or one item
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            windows, owner, ids = shared.value
+            windows, first, owner, ids = shared.value
+            n_items = np.diff(first)
             lengths = (windows != 0).sum(1)
             for batch in batches:
                 for i in range(len(batch)):
@@ -173,7 +183,11 @@ def find_items(index: DataFrame, items: DataFrame, window: int = WINDOW, slop: i
                     place = np.searchsorted(begin, np.maximum(start, 0), "right") - 1
                     low = np.maximum(start - begin[place], 0) if len(start) else start
                     high = np.minimum(low + lengths[number], n_words[place]) if len(start) else start
-                    item = owner[number]
+                    # a window that several items share was looked up once
+                    n = n_items[number]
+                    match = np.repeat(np.arange(len(number)), n)
+                    item = owner[np.repeat(first[number] - np.cumsum(n) + n, n) + np.arange(len(match))]
+                    place, low, high, exact = (x[match] for x in (place, low, high, exact))
                     order = np.lexsort((low, exact, item, place))
                     place, item, low, high, exact = (x[order] for x in (place, item, low, high, exact))
                     new = np.ones(len(order), bool)

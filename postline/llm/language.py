@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from postline.llm.spans import LOWER, text_bytes
 from postline.llm.tables import documents
+from postline.operators.joins import broadcast_if_small
 
 DIMENSIONS = 1 << 12
 CENTROIDS = 4
@@ -28,6 +29,8 @@ FIT_ROWS = 1_000
 #: share of a language's own texts that lie farther than the rejection distance
 REJECTED_SHARE = 0.002
 UNDETERMINED = "und"
+#: how many times as many texts as needed are ranked, so that enough of them have a small hash
+_SPARE = 4
 
 _GRAM_BYTES = 1 << 20
 _LETTERS = np.where([b >= 128 or chr(b).isalpha() for b in range(256)], LOWER, 32).astype(np.uint8)
@@ -110,16 +113,28 @@ def fit_languages(known: DataFrame, fit_rows: int = FIT_ROWS, centroids: int = C
         found[gram] = texts
     idf = np.log((1 + found[-1]) / (1 + found[:-1])) + 0.1
 
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    # the smallest hashes are picked; a first cut by size spares all but a few texts of a common language the ranking
+    order = F.xxhash64("doc_id")
+    sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
+    low = known.select("doc_id", "lang").join(broadcast_if_small(sizes), "lang").where(
+        order.cast("double") <= F.lit(-(2.0**63)) + F.lit(2.0**64) * (_SPARE * fit_rows / F.col("n"))
+    )
     picked = (
-        known.select("doc_id", "lang").withColumn("rank", F.row_number().over(order))
+        low.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(order, "doc_id")))
         .where(F.col("rank") <= fit_rows).select("doc_id", "lang").distinct()
     )
     sample = known.join(F.broadcast(picked), ["doc_id", "lang"])  # fit_rows ids of each language
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, len(batch), 512):
+                part = batch.slice(i, 512)
+                grams = pa.array([row.tobytes() for row in gram_counts(part.column("text"))], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column("lang"), grams], ["lang", "grams"])
+
     def learn(group: pa.Table) -> pa.Table:
-        texts = group.sort_by("text").column("text").combine_chunks()
-        points = np.vstack([vectors(gram_counts(part), idf) for part in in_slices(texts)])
+        grams = sorted(group.column("grams").to_pylist())
+        points = vectors(np.frombuffer(b"".join(grams), np.float32).reshape(len(grams), DIMENSIONS), idf)
         middle, cosine = cluster(points, centroids)
         return pa.table({
             "lang": [group.column("lang")[0].as_py()] * len(middle),
@@ -127,7 +142,8 @@ def fit_languages(known: DataFrame, fit_rows: int = FIT_ROWS, centroids: int = C
             "reach": [float(np.quantile(cosine, REJECTED_SHARE))] * len(middle),
         })
 
-    parts = sample.groupBy("lang").applyInArrow(learn, "lang string, centroid binary, reach double").collect()
+    counted = sample.select("lang", "text").mapInArrow(count, "lang string, grams binary")  # of one size, however long the text
+    parts = counted.groupBy("lang").applyInArrow(learn, "lang string, centroid binary, reach double").collect()
     parts.sort(key=lambda p: (p.lang, bytes(p.centroid)))
     middle = np.stack([np.frombuffer(p.centroid, np.float32) for p in parts]) if parts else np.zeros((0, DIMENSIONS))
     return LanguageModel(idf, middle, [p.lang for p in parts], np.array([p.reach for p in parts]))

@@ -60,7 +60,7 @@ def safe_pieces(text: str, adds_space: bool, size: int = PIECE_CHARS) -> list[st
 
 
 def count_batches(texts: list[str], encode: Callable[[list[str]], list[int]], adds_space: bool, size: int) -> list[int]:
-    """Token counts of texts, encoded in batches of about ``size`` characters."""
+    """Token counts of texts, encoded in batches of about ``size`` bytes."""
     counts = [0] * len(texts)
     batch: list[str] = []
     owners: list[int] = []
@@ -74,12 +74,13 @@ def count_batches(texts: list[str], encode: Callable[[list[str]], list[int]], ad
 
     for i, text in enumerate(texts):
         for piece in safe_pieces(text, adds_space):
-            if batch and held + len(piece) > size:
+            n_bytes = len(piece.encode())
+            if batch and held + n_bytes > size:
                 flush()
                 held = 0
             batch.append(piece)
             owners.append(i)
-            held += len(piece)
+            held += n_bytes
     if batch:
         flush()
     return counts

@@ -141,6 +141,22 @@ def test_contamination_matches_brute_force(spark):
     assert any(r[4] for r in got) and not all(r[4] for r in got)
 
 
+def test_a_repeated_word_is_looked_up_once():
+    """A text of one word against an item of the same word: one match a place, not one for each pair of places."""
+    windows, first, items = contamination.distinct_windows(*contamination.item_windows(["x " * 2000, "x " * 13, "a b"]))
+    assert len(windows) == 2 and sorted(items[first[i] : first[i + 1]].tolist() for i in range(2)) == [[0, 1], [2]]
+    term = windows[(windows != 0).all(1)][0][:1]
+    number, start, _ = contamination.find_windows(term, np.array([40_000]), np.arange(40_000), windows)
+    assert len(number) == 40_000 - 12 and start.max() == 40_000 - 13
+
+
+def test_repeated_words_are_hit_for_every_item(spark):
+    docs = spark.createDataFrame([(1, "x " * 40_000, 1, "b", "p"), (2, "x " * 12, 1, "b", "p")], SCHEMA)
+    items = spark.createDataFrame([(1, "x " * 2000), (2, "x " * 13), (3, "x")], "item_id long, text string")
+    found = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in contamination.contamination(docs, items).collect()}
+    assert found == {1: (40_000, 40_000, ["1", "2", "3"]), 2: (12, 12, ["3"])}
+
+
 def test_contamination_of_empty_tables(spark):
     docs, items = spark.createDataFrame([], SCHEMA), spark.createDataFrame([], "item_id long, text string")
     assert contamination.contamination(docs, items).collect() == []

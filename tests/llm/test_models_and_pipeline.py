@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +51,41 @@ def test_language_of_odd_rows(spark):
     assert [r.lang_pred for r in language.identify_languages(spark.createDataFrame(odd[3:4], "doc_id long, text string"), empty).collect()] == ["und"]
 
 
+def test_language_is_that_of_the_nearest_centroid(spark):
+    """Vectors and cosines computed anew, one n-gram at a time."""
+    known = [(i, f"the river and the hill {i}", "", "en") for i in range(9)] + [(i, f"der Fluß und das Tal {i}", "", "de") for i in range(9)]
+    model = language.fit_languages(spark.createDataFrame(known, SCHEMA), centroids=2)
+
+    def vector(text):
+        raw = bytes(b | 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalpha() else 32 for b in text.encode())
+        raw, out = b" " + raw, np.zeros(language.DIMENSIONS)
+        for n in (2, 3):
+            for gram in (raw[i : i + n] for i in range(len(raw) - n + 1)):
+                if gram[-2:] != b"  ":
+                    out[int.from_bytes(gram) * 2654435761 % 2**32 >> 20] += 1
+        out = np.log1p(out) * model.idf
+        return out / np.linalg.norm(out)
+
+    texts = ["The hill", "das Tal, und", "river Fluß", "x", "und the der and"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in language.identify_languages(docs, model).collect():
+        cosines = model.centroids @ vector(texts[r.doc_id])
+        assert r.lang_pred == model.langs[int(np.argmax(cosines))]
+        assert r.score == pytest.approx(max(cosines.max(), 0), abs=1e-5)
+
+
+def test_quality_score_is_a_sum_of_weights(spark):
+    """Each n-gram's weight added up by itself."""
+    weights = np.random.default_rng(3).normal(size=quality.WEIGHTS + 1)
+    texts = ["one", "Two words", "A a a longer, ODD text 123 " * 20, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in quality.score_quality(docs, weights).collect():
+        grams, _ = quality.features(pa.array([r.text]))
+        assert len(grams) == 5 * len(r.text.split())
+        total = sum(float(weights[g]) for g in grams) / max(len(grams), 1) ** 0.5 + float(weights[-1])
+        assert r.score == pytest.approx(1 / (1 + np.exp(-total)))
+
+
 def exact_neighbours(rows, k=10):
     good = {i: np.array(v, float) for i, v in rows if v and None not in v and np.isfinite(v).all() and any(v)}
     out = {}
