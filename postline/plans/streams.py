@@ -31,6 +31,7 @@ from postline.streaming import (
     start_clean_and_count,
     start_clean_stream,
     start_dead_letter_stream,
+    start_pane_counts,
     start_record_stream,
     start_window_counts,
     start_window_preview,
@@ -190,10 +191,23 @@ def _windows(spark: SparkSession, folder: str, name: str, counts_of) -> DataFram
     return _read(spark, f"{run}/windows")
 
 
+def _sliding_counts(spark: SparkSession, folder: str, run: str, clean: bool = False) -> DataFrame:
+    """Streaming counts over 100 s windows every 10 s; words are counted per 10 s before they reach their ten windows."""
+    finish(start_pane_counts(record_stream(spark, folder), f"{run}/panes_checkpoint", pane=WINDOW_SLIDE, clean=clean,
+                             trigger=AVAILABLE_NOW))
+    return landed_word_counts(spark, f"{run}/panes_checkpoint", WINDOW_LENGTH, WINDOW_SLIDE)
+
+
+def _sliding_windows(spark: SparkSession, folder: str, name: str, clean: bool = False) -> DataFrame:
+    run = fresh_dir(spark, name)
+    finish(start_window_counts(_sliding_counts(spark, folder, run, clean), f"{run}/windows", f"{run}/checkpoint",
+                               trigger=AVAILABLE_NOW, state_partitions=state_partitions(spark)))
+    return _read(spark, f"{run}/windows")
+
+
 def sliding_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Raw token counts over 100 s windows every 10 s, each emitted once when closed."""
-    return _windows(spark, folder, "sliding_word_count_stream",
-                    lambda s: windowed_word_counts(s, WINDOW_LENGTH, WINDOW_SLIDE))
+    return _sliding_windows(spark, folder, "sliding_word_count_stream")
 
 
 def clean_sliding_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,8 +216,7 @@ def clean_sliding_word_count_stream(spark: SparkSession, folder: str) -> DataFra
     Counting the words of clean post text rather than raw payload tokens
     keeps the window state to real words (no ids, links or JSON syntax).
     """
-    return _windows(spark, folder, "clean_sliding_word_count_stream",
-                    lambda s: windowed_word_counts(s, WINDOW_LENGTH, WINDOW_SLIDE, clean=True))
+    return _sliding_windows(spark, folder, "clean_sliding_word_count_stream", clean=True)
 
 
 def word_counts_per_second_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,7 +234,7 @@ def message_rate_stream(spark: SparkSession, folder: str) -> DataFrame:
 def window_preview_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most frequent raw tokens of every window as it closes."""
     run = fresh_dir(spark, "window_preview_stream")
-    counts = windowed_word_counts(record_stream(spark, folder), WINDOW_LENGTH, WINDOW_SLIDE)
+    counts = _sliding_counts(spark, folder, run)
     finish(start_window_preview(counts, f"{run}/preview", f"{run}/checkpoint", trigger=AVAILABLE_NOW,
                                 state_partitions=state_partitions(spark)))
     return _read(spark, f"{run}/preview")
@@ -230,7 +243,7 @@ def window_preview_stream(spark: SparkSession, folder: str) -> DataFrame:
 def sliding_word_counts_update_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Window counts emitted as they change; returns the last value per window and word."""
     run = fresh_dir(spark, "sliding_word_counts_update_stream")
-    counts = windowed_word_counts(record_stream(spark, folder), WINDOW_LENGTH, WINDOW_SLIDE)
+    counts = _sliding_counts(spark, folder, run)
     finish(start_window_updates(counts, f"{run}/updates", f"{run}/checkpoint", trigger=AVAILABLE_NOW,
                                 state_partitions=state_partitions(spark)))
     return latest_updates(spark.read.parquet(f"{run}/updates"))

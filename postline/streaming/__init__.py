@@ -13,6 +13,7 @@ from postline.streaming.jobs import (
     start_dead_letter_stream,
     start_for_each_batch,
     start_late_records,
+    start_pane_counts,
     start_record_stream,
     start_rendered_stream,
     start_window_counts,
@@ -42,6 +43,7 @@ __all__ = [
     "start_for_each_batch",
     "start_late_records",
     "observe_ingest",
+    "start_pane_counts",
     "start_record_stream",
     "start_rendered_stream",
     "start_window_counts",

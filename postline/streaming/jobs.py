@@ -423,6 +423,35 @@ def start_clean_and_count(
     return start_for_each_batch(observe_ingest(records), write, checkpoint, trigger=trigger, name=name)
 
 
+def start_pane_counts(
+    records: DataFrame,
+    checkpoint: str,
+    *,
+    pane: str | int = "10 seconds",
+    clean: bool = False,
+    trigger: str = LIVE_TRIGGER,
+    name: str | None = None,
+    spread_to: int | None = None,
+) -> StreamingQuery:
+    """Count words per ``pane`` of record time, for :func:`landed_word_counts` to add up to windows.
+
+    A word is so counted once before it reaches the windows that overlap there.
+    Raw payload tokens by default; ``clean=True`` counts the non-empty words of
+    clean post text.
+    """
+    pane_s = parse_seconds(pane)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = spread(batch, spread_to)
+        if clean:
+            words = tokenize(clean_decoded(decode_posts(batch)), "text", ["timestamp"], drop_empty=True)
+        else:
+            words = tokenize(batch, "value", ["timestamp"])
+        land_panes(count_panes(words, pane_s), _panes_path(checkpoint), batch_id)
+
+    return start_for_each_batch(records, write, checkpoint, trigger=trigger, name=name)
+
+
 def landed_word_counts(
     spark: SparkSession,
     checkpoint: str,
@@ -433,8 +462,8 @@ def landed_word_counts(
 ) -> DataFrame:
     """Streaming word counts per window, ``window_end, word, n``, from landed pane counts.
 
-    ``checkpoint`` is that of the :func:`start_clean_and_count` query, which may
-    run at the same time; the query over these counts needs a checkpoint of its
+    ``checkpoint`` is that of the :func:`start_clean_and_count` or
+    :func:`start_pane_counts` query, which may run at the same time; the query over these counts needs a checkpoint of its
     own.  Windows and late words are treated as in :func:`windowed_word_counts`.
     ``length`` and ``slide`` must be multiples of the pane.
     """

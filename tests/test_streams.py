@@ -19,6 +19,7 @@ from postline.streaming import (
     landed_word_counts,
     start_clean_and_count,
     start_clean_stream,
+    start_pane_counts,
     start_window_counts,
     windowed_word_counts,
 )
@@ -298,3 +299,14 @@ def test_a_new_checkpoint_keeps_earlier_output(spark, tmp_path):
     stream = read_record_stream(spark, source)
     start_clean_stream(stream, posts, dead, str(tmp_path / "b"), trigger=AVAILABLE_NOW).awaitTermination()
     assert spark.read.parquet(posts).count() == 10
+
+
+@pytest.mark.parametrize("clean", [False, True])
+def test_landed_counts_equal_those_of_one_query(spark, odd_dir, tmp_path, clean):
+    source = read_record_stream(spark, odd_dir, file_glob="feed_records.parquet")
+    finish(start_pane_counts(source, f"{tmp_path}/panes", clean=clean, trigger=AVAILABLE_NOW))
+    both = landed_word_counts(spark, f"{tmp_path}/panes"), windowed_word_counts(source, "100 seconds", "10 seconds", clean=clean)
+    for name, counts in zip("ab", both, strict=True):
+        finish(start_window_counts(counts, f"{tmp_path}/{name}", f"{tmp_path}/ckpt_{name}", trigger=AVAILABLE_NOW))
+    a, b = (bag(spark_rows(spark.read.parquet(f"{tmp_path}/{name}"))) for name in "ab")
+    assert a == b and a
