@@ -310,3 +310,21 @@ def test_landed_counts_equal_those_of_one_query(spark, odd_dir, tmp_path, clean)
         finish(start_window_counts(counts, f"{tmp_path}/{name}", f"{tmp_path}/ckpt_{name}", trigger=AVAILABLE_NOW))
     a, b = (bag(spark_rows(spark.read.parquet(f"{tmp_path}/{name}"))) for name in "ab")
     assert a == b and a
+
+
+def test_windows_close_while_a_large_batch_is_landed(spark, sf_small, tmp_path, monkeypatch):
+    """The window query never holds the windows of the whole batch, and still counts the same."""
+    from postline.plans.streams import run_with_windows
+    from postline.streaming import panes
+
+    monkeypatch.setattr(panes, "STRETCH_ROWS", 3000)
+    source = read_record_stream(spark, sf_small, file_glob="feed_records.parquet")
+    windows = start_window_counts(landed_word_counts(spark, f"{tmp_path}/panes"), f"{tmp_path}/a", f"{tmp_path}/ckpt_a",
+                                  trigger="100 milliseconds", state_partitions=2)
+    run_with_windows(windows, lambda taken: start_pane_counts(source, f"{tmp_path}/panes", trigger=AVAILABLE_NOW, taken=taken))
+    finish(start_window_counts(windowed_word_counts(source, "100 seconds", "10 seconds"), f"{tmp_path}/b",
+                               f"{tmp_path}/ckpt_b", trigger=AVAILABLE_NOW, state_partitions=2))
+    a, b = (bag(spark_rows(spark.read.parquet(f"{tmp_path}/{name}"))) for name in "ab")
+    assert a == b and a
+    held = [p.stateOperators[0].numRowsTotal for p in windows.recentProgress if p.stateOperators]
+    assert 0 < max(held) < sum(b.values()) / 2
