@@ -81,22 +81,34 @@ def spread_panes(panes: DataFrame, length_s: int, slide_s: int) -> DataFrame:
     ``p + slide``, ... ``p + length - slide``.  Pane counts are first
     partitioned by word and block of time, so a common word's panes over a long
     span are shared by many tasks.  Panes at the end of a block go to the next
-    one too, as its first windows need them.  The windows of a block then come
-    from panes in its own partition, and summing them needs no further shuffle.
+    one too, as its first windows need them.
+
+    Within a block the panes of a word are read in the order of time.  Each
+    makes the windows of which it is the last pane, up to the next pane, from
+    itself and the few before it.  So a task sorts pane counts only, and never
+    holds the many more window counts.
     """
     reach, block_s = length_s - slide_s, BLOCK_WINDOWS * length_s
 
     def block(end: Column) -> Column:
         return F.floor(end / F.lit(block_s))
 
-    ends = F.array(*[F.col("pane_end") + F.lit(k * slide_s) for k in range(length_s // slide_s)])
     blocks = F.array_distinct(F.array(block(F.col("pane_end")), block(F.col("pane_end") + F.lit(reach))))
     dealt = panes.select("pane_end", "word", "n", F.explode(blocks).alias("block")).repartition("word", "block")
-    spread = dealt.select("block", F.explode(ends).alias("window_end"), "word", "n").where(
+    in_time = Window.partitionBy("word", "block").orderBy("pane_end")
+    recent = dealt.select(
+        "word", "block", "pane_end", F.lead("pane_end").over(in_time).alias("next_end"),
+        F.collect_list(F.struct("pane_end", "n")).over(in_time.rangeBetween(-reach, 0)).alias("panes"),
+    )
+    last = F.least(F.col("pane_end") + F.lit(reach), F.col("next_end") - F.lit(slide_s))
+    # of panes that end at the same time, only the last row makes windows
+    ends = F.when(last >= F.col("pane_end"), F.sequence("pane_end", last, F.lit(slide_s).cast("bigint")))
+    spread = recent.select("word", "block", "panes", F.explode(ends).alias("window_end")).where(
         F.col("block") == block(F.col("window_end"))
     )
-    counts = spread.groupBy("word", "block", "window_end").agg(F.sum("n").cast("bigint").alias("n"))
-    return counts.select("window_end", "word", "n")
+    counted = F.filter("panes", lambda p: p.pane_end > F.col("window_end") - F.lit(length_s))
+    total = F.aggregate(counted, F.lit(0).cast("bigint"), lambda n, p: n + p.n)
+    return spread.select("window_end", "word", total.alias("n"))
 
 
 def top_words(counts: DataFrame, n: int = 10, by: str = "window_end") -> DataFrame:
