@@ -62,7 +62,7 @@ def build_index(docs: DataFrame) -> DataFrame:
         f"part string, doc_ids array<{kind}>, n_words array<long>, terms array<long>, "
         "postings array<long>, gaps array<int>"
     )
-    return stored(rows.mapInArrow(index, schema), "postings")
+    return stored(rows.mapInArrow(index, schema), "postings", large_rows=True)
 
 
 def item_windows(texts: list[str | None], length: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:

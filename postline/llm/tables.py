@@ -36,12 +36,17 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+#: Parquet looks at what it has buffered only after 100 rows, which may be a gigabyte where a row holds megabytes.
+LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(4 << 20)}
+
+
+def stored(df: DataFrame, name: str, large_rows: bool = False) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.
 
     Later steps then start from files that outlive any executor instead of
-    computing their input again.
+    computing their input again.  ``large_rows`` is for rows of megabytes: few
+    of them are then held at a time, both in writing and in reading.
     """
     path = f"{work_root(df.sparkSession)}/llm/{name}-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.options(compression="zstd", **(LARGE_ROWS if large_rows else {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
