@@ -105,7 +105,7 @@ def _parts(docs: DataFrame) -> DataFrame:
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     schema = f"part long, doc_ids array<{kind}>, texts array<string>, n_words long"
-    return stored(rows.mapInArrow(gather, schema), "text-parts")
+    return stored(rows.mapInArrow(gather, schema), "text-parts", large_rows=True)
 
 
 def _known(batch: pa.RecordBatch, i: int) -> np.ndarray:
@@ -151,6 +151,7 @@ def _repeated(parts: DataFrame, length: int, shorter: int | None, window: int, r
         .where(F.length("hashes") > 0)
         .groupBy("part").agg(F.collect_list("hashes").alias("repeated")),
         "repeated-windows",
+        large_rows=True,
     )
 
 
