@@ -49,9 +49,8 @@ class LengthClass(NamedTuple):
 
 
 CHARACTER_CLASSES = (LengthClass(10, 20, 1, 1), LengthClass(20, _ENDLESS, 2, 2))
-#: words are replaced more often than added, and each more that a line may be longer by costs as many keys again
 WORD_CLASSES = (
-    LengthClass(LONG_WORDS, 20, 1, 1), LengthClass(20, 30, 2, 1), LengthClass(30, 40, 3, 1), LengthClass(40, _ENDLESS, 4, 1),
+    LengthClass(LONG_WORDS, 20, 1, 1), LengthClass(20, 30, 2, 2), LengthClass(30, 40, 3, 3), LengthClass(40, _ENDLESS, 4, 4),
 )
 
 
@@ -242,7 +241,7 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
 
     Lines of ten or more words are nearly equal if few words were changed, added
     or left out: one in lines of 10 to 19 words, two up to 29, three up to 39,
-    four in longer ones; and if neither is more than one word longer.
+    four in longer ones.
     Lines of fewer than twelve words are so if few characters were: one in lines
     of 10 to 19 characters, two in longer ones.  Still shorter lines must be
     equal.  The shorter of two lines decides.

@@ -46,7 +46,7 @@ def nearly_equal(a, b):
     """The stated rule: few words differ, or few characters if a line has few words."""
     x, y = a.split(" "), b.split(" ")
     words, chars = min(len(x), len(y)), min(len(a), len(b))
-    by_word = words >= 10 and abs(len(x) - len(y)) <= 1 and distance(x, y) <= min(words // 10, 4)
+    by_word = words >= 10 and distance(x, y) <= min(words // 10, 4)
     return by_word or (max(len(x), len(y)) < 12 and distance(a, b) <= (2 if chars >= 20 else 1 if chars >= 10 else 0))
 
 
@@ -144,3 +144,28 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeats.remove_repeats(docs).collect() == []
     assert line_dedup.dedup_lines(docs).collect() == []
+
+
+def test_long_lines_with_added_words_are_copies(spark):
+    """Made-up lines: each allowed edit may be a word more."""
+    for size, edits in ((20, 2), (30, 3), (40, 4)):
+        line = [f"w{i}" for i in range(size)]
+        longer = [*line[:5], *["new"] * edits, *line[5:]]
+        docs = spark.createDataFrame([(1, " ".join(line)), (2, " ".join(longer))], "doc_id long, text string")
+        kept = {r.doc_id: r.text for r in line_dedup.dedup_lines(docs).collect()}
+        assert kept == {1: " ".join(line), 2: ""}
+
+
+def test_few_large_rows_are_held_in_writing(spark):
+    import os
+    from urllib.parse import urlparse
+
+    import pyarrow.parquet as pq
+
+    from postline.llm.tables import stored
+
+    rows = spark.range(0, 12, 1, 1).select(F.expr("array_join(transform(sequence(1, 40000), i -> sha2(string(id * 40000 + i), 256)), '')").alias("text"))
+    found = stored(rows, "large-rows", large_rows=True)
+    files = [os.path.realpath(urlparse(f).path) for f in found.inputFiles()]
+    assert found.count() == 12
+    assert sum(pq.ParquetFile(f).metadata.num_row_groups for f in files) >= 4
