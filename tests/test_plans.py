@@ -19,8 +19,8 @@ def _optimized_physical(frame) -> str:
 def test_sliding_counts_use_panes_not_window_copies(spark, sf_small):
     plan = _optimized_physical(batch.sliding_word_counts(spark, sf_small))
     assert "Expand" not in plan  # window() would copy every token ten times
-    assert plan.count("HashAggregate") == 4  # partial + final, for panes and for windows
-    assert "partial_count" in plan and "partial_sum" in plan
+    assert plan.count("HashAggregate") == 2  # partial + final, for panes; windows come from ordered panes
+    assert "partial_count" in plan and "partial_sum" not in plan
     # pane counts move once, by word and block of time; windows are then summed without another shuffle
     prepared = _executed(batch.sliding_word_counts(spark, sf_small))
     keyed = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", prepared)
