@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postline.sources import read_kafka_stream, read_table_stream, select_topics
 from postline.streaming import (
-    AVAILABLE_NOW, INGEST_METRICS, LIVE_TRIGGER, landed_word_counts, start_clean_and_count, start_window_counts,
+    AVAILABLE_NOW, INGEST_METRICS, LIVE_TRIGGER, start_clean_and_count, start_landed_windows,
 )
 
 REPORT_SECONDS = 10
@@ -71,8 +71,8 @@ def start(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
 def start_windows(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
     """Start the query that adds the landed word counts up to windows."""
     checkpoint = args.checkpoint.rstrip("/")
-    return start_window_counts(landed_word_counts(spark, checkpoint), f"{args.output.rstrip('/')}/windows",
-                               f"{checkpoint}/windows", trigger=args.trigger)
+    return start_landed_windows(spark, checkpoint, f"{args.output.rstrip('/')}/windows", f"{checkpoint}/windows",
+                                trigger=args.trigger)
 
 
 def arrivals(query: StreamingQuery) -> str | None:

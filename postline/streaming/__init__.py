@@ -12,6 +12,7 @@ from postline.streaming.jobs import (
     start_clean_stream,
     start_dead_letter_stream,
     start_for_each_batch,
+    start_landed_windows,
     start_late_records,
     start_pane_counts,
     start_record_stream,
@@ -41,6 +42,7 @@ __all__ = [
     "start_clean_stream",
     "start_dead_letter_stream",
     "start_for_each_batch",
+    "start_landed_windows",
     "start_late_records",
     "observe_ingest",
     "start_pane_counts",

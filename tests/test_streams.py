@@ -19,6 +19,7 @@ from postline.streaming import (
     landed_word_counts,
     start_clean_and_count,
     start_clean_stream,
+    start_landed_windows,
     start_pane_counts,
     start_window_counts,
     windowed_word_counts,
@@ -328,3 +329,39 @@ def test_windows_close_while_a_large_batch_is_landed(spark, sf_small, tmp_path,
     assert a == b and a
     held = [p.stateOperators[0].numRowsTotal for p in windows.recentProgress if p.stateOperators]
     assert 0 < max(held) < sum(b.values()) / 2
+
+
+# Made-up run after RUNS[0]: its last word comes late, when some of its windows have closed.
+PARTLY_LATE = [RUNS[0], [(55, "a c")], [(3, "a"), (130, "z")]]
+
+
+@pytest.mark.parametrize("runs", [RUNS, PARTLY_LATE])
+def test_landed_windows_close_like_spark_windows(spark, tmp_path, runs):
+    """Each run closes the same windows as Spark's own state; only pane counts of open windows are kept."""
+    landing, panes = str(tmp_path / "landing"), str(tmp_path / "panes")
+    for run, rows in enumerate(runs):
+        _land(spark, landing, rows, run)
+        finish(start_pane_counts(read_record_stream(spark, landing), panes, trigger=AVAILABLE_NOW))
+        finish(start_landed_windows(spark, panes, f"{tmp_path}/a", f"{tmp_path}/ckpt_a", trigger=AVAILABLE_NOW))
+        counts = windowed_word_counts(read_record_stream(spark, landing), "100 seconds", "10 seconds")
+        finish(start_window_counts(counts, f"{tmp_path}/b", f"{tmp_path}/ckpt_b", trigger=AVAILABLE_NOW))
+        a, b = (bag(spark_rows(spark.read.parquet(f"{tmp_path}/{name}"), ["window_end", "word", "n"])) for name in "ab")
+        assert a == b and a, run
+    newest = max(t for rows in runs for t, _ in rows)
+    kept = spark.read.parquet(f"{tmp_path}/ckpt_a/open_panes").where(F.col("batch_id") == len(runs) - 1)
+    open_words = {(t // 10, w) for rows in runs for t, text in rows for w in text.split() if t // 10 * 10 + 100 > newest}
+    assert {(int(r.timestamp.timestamp() - BASE.timestamp()) // 10, r.word) for r in kept.collect()} == open_words
+
+
+def test_landed_changes_end_at_the_whole_counts(spark, tmp_path):
+    """Every batch writes the counts it has changed, and no others; the last ones hold all words that were not late."""
+    landing, panes = str(tmp_path / "landing"), str(tmp_path / "panes")
+    for run, rows in enumerate([RUNS[0], [(55, "a c")]]):
+        _land(spark, landing, rows, run)
+        finish(start_pane_counts(read_record_stream(spark, landing), panes, trigger=AVAILABLE_NOW))
+        finish(start_landed_windows(spark, panes, f"{tmp_path}/out", f"{tmp_path}/ckpt", changes=True, trigger=AVAILABLE_NOW))
+    written = spark.read.parquet(f"{tmp_path}/out")
+    second = _by_window(spark_rows(written.where("batch_id = 1"), ["window_end", "word", "n"]))
+    assert second == {e: {"a": 4 if e <= 100 else 2 if e <= 110 else 1, "c": 1} for e in range(60, 151, 10)}
+    last = _by_window(spark_rows(latest_updates(written)))
+    assert last[10] == {"a": 2, "b": 1} and last[100] == {"a": 4, "b": 1, "c": 1}
