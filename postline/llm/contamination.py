@@ -25,7 +25,8 @@ from postline.llm.tables import benchmark, documents, stored
 WINDOW = 13
 #: a text is contaminated when at least one word in so many is hit
 HIT_SHARE = 20
-INDEX_BYTES = 8 << 20
+#: text in one part of the index, about; indexing takes some thirty times as much memory
+INDEX_BYTES = 2 << 20
 #: words of test items that are looked up in one pass over the index
 BLOCK_WORDS = 1 << 20
 
@@ -48,7 +49,9 @@ def build_index(docs: DataFrame) -> DataFrame:
                 hashes = hash_words(words).view(np.int64)
                 order = np.argsort(hashes, kind="stable")
                 positions = (np.arange(len(hashes)) + words.texts())[order]
-                terms, firsts, postings = np.unique(hashes[order], return_index=True, return_counts=True)
+                hashes = hashes[order]
+                firsts = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
+                terms, postings = hashes[firsts], np.diff(firsts, append=len(hashes))
                 gaps = np.diff(positions, prepend=0)
                 gaps[firsts] = positions[firsts]
                 columns = [part.column("doc_id"), *map(pa.array, (np.diff(words.first), terms, postings, gaps.astype(np.int32)))]

@@ -164,6 +164,13 @@ def test_contamination_of_empty_tables(spark):
     assert [(r.n_hit, r["items"]) for r in contamination.contamination(one, items).collect()] == [(0, [])]
 
 
+def test_index_parts_hold_few_texts(spark):
+    """What a task holds while indexing follows the size of a part: six megabytes of texts make several parts."""
+    texts = spark.range(0, 600, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 2000).alias("text"))
+    parts = contamination.build_index(texts).select(F.size("doc_ids").alias("n")).collect()
+    assert sum(p.n for p in parts) == 600 and max(p.n for p in parts) <= 210
+
+
 def test_proximity_matches_allow_moved_words(spark):
     index = contamination.build_index(spark.createDataFrame(
         [(1, "say red green blue white black now"), (2, "say red and green blue white black now"), (3, "black white blue green red")],
