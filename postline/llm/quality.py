@@ -26,6 +26,8 @@ WEIGHTS = 1 << 18
 FIT_ROWS = 20_000
 FIT_GROUPS = 8
 PASSES = 3
+#: bytes of text whose n-grams a task holds at a time
+PART_BYTES = 1 << 20
 ACCEPT = 0.7
 
 _UPPER = np.array([65 <= b <= 90 for b in range(256)])
@@ -63,6 +65,12 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (grams.ravel() & np.uint64(WEIGHTS - 1)).astype(np.int64), words.first * grams.shape[1]
 
 
+def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in order, in runs of about ``PART_BYTES``."""
+    for part in byte_slices(pa.record_batch([texts], ["text"]), "text", PART_BYTES):
+        yield part.column("text")
+
+
 def margins(texts: pa.Array, weights: np.ndarray, bias: float) -> np.ndarray:
     """The dot product of each text's features with the weights.
 
@@ -79,13 +87,17 @@ def follow_leader(
     texts: pa.Array, target: np.ndarray, passes: int = PASSES,
     alpha: float = 0.1, beta: float = 1.0, l1: float = 0.02, l2: float = 0.1,
 ) -> np.ndarray:
-    """Learn weights (the last one is the bias) by FTRL-proximal updates, one text at a time."""
-    index, first = features(texts)
+    """Learn weights (the last one is the bias) by FTRL-proximal updates, one text at a time.
+
+    The n-grams are counted for a few megabytes of text at a time, as they take many times the room of their text.
+    """
     rows = []
-    for i in range(len(target)):
-        ids, counts = np.unique(index[first[i] : first[i + 1]], return_counts=True)
-        values = counts / np.sqrt(max(first[i + 1] - first[i], 1))
-        rows.append((np.append(ids, WEIGHTS).astype(np.int32), np.append(values, 1.0).astype(np.float32)))
+    for part in text_slices(texts):
+        index, first = features(part)
+        for start, end in zip(first[:-1], first[1:], strict=True):
+            ids, counts = np.unique(index[start:end], return_counts=True)
+            values = counts / np.sqrt(max(end - start, 1))
+            rows.append((np.append(ids, WEIGHTS).astype(np.int32), np.append(values, 1.0).astype(np.float32)))
     z, n = np.zeros(WEIGHTS + 1), np.zeros(WEIGHTS + 1)
 
     def leader(ids: np.ndarray) -> np.ndarray:
@@ -139,9 +151,12 @@ def fit_quality(docs: DataFrame, labelled: DataFrame, fit_rows: int = FIT_ROWS)
 
 def hash_texts(texts: pa.Array) -> np.ndarray:
     """A number for each text that depends on its words alone."""
-    words = split_words(texts, WHITESPACE)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hash_words(words), dtype=np.uint64)])
-    return sums[words.first[1:]] - sums[words.first[:-1]]
+    found = [np.zeros(0, np.uint64)]
+    for part in text_slices(texts):
+        words = split_words(part, WHITESPACE)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hash_words(words), dtype=np.uint64)])
+        found.append(sums[words.first[1:]] - sums[words.first[:-1]])
+    return np.concatenate(found)
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray, name: str = "score") -> DataFrame:
@@ -157,7 +172,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray, name: str = "score") ->
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         w = shared.value
         for batch in batches:
-            for part in byte_slices(batch, "text"):
+            for part in byte_slices(batch, "text", PART_BYTES):
                 m = margins(part.column("text"), w[:-1], w[-1])
                 scores = pa.array(1 / (1 + np.exp(-np.clip(m, -35, 35))))
                 yield pa.RecordBatch.from_arrays([*part.columns, scores], [*part.schema.names, name])

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 SLICE_BYTES = 4 << 20
 _BASE = 0x9E3779B97F4A7C15 & ~7 | 5  # 5 modulo 8: powers repeat as late as possible
 _OTHER_BASE = 0xC2B2AE3D27D4EB4F & ~7 | 5

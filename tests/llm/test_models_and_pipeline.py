@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,18 @@ def test_quality_of_odd_rows(spark):
     assert [r.score for r in scored.collect()] == [0.5] * 3
 
 
+def test_training_holds_ngrams_of_few_texts_at_a_time():
+    texts = pa.array([" ".join(f"w{i * k % 997}" for k in range(10_000)) for i in range(1, 101)])
+    tracemalloc.start()
+    try:
+        quality.hash_texts(texts)
+        quality.follow_leader(texts, np.arange(100) % 2, passes=1)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 25 * texts.nbytes
+
+
 def test_language_on_held_out_documents(spark, sf_medium):
     found = language.document_languages(spark, sf_medium)
     docs = spark.read.parquet(f"{sf_medium}/documents.parquet").select("doc_id", "lang")
