@@ -110,6 +110,8 @@ def spread_panes(panes: DataFrame, length_s: int, slide_s: int) -> DataFrame:
     )
     counted = F.filter("panes", lambda p: p.pane_end > F.col("window_end") - F.lit(length_s))
     total = F.aggregate(counted, F.lit(0).cast("bigint"), lambda n, p: n + p.n)
+    # most words are rare: the only pane in reach is in all of these windows
+    total = F.when(F.size("panes") == 1, F.col("panes")[0]["n"]).otherwise(total)
     return spread.select("window_end", "word", total.alias("n"))
 
 
