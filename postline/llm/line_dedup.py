@@ -4,13 +4,15 @@ Short lines are compared by their characters, long ones by their words, so that
 one changed word is one edit however long it is.  The edits allowed grow with a
 line's length.
 
-Two lines within ``edits`` edits of each other share, unchanged, at least one
-of the ``edits + 1`` segments that the shorter line is cut into.  So every line
-is found under the keys of its own segments, and looks under the keys of the
-few stretches that can line up with a segment of a line as long or a little
-shorter.  Where lines meet, each is first compared with the most frequent one;
-only lines that are not connected after that are compared pair by pair.  Pairs
-are verified with a banded bit-parallel edit distance.
+Two lines within a few edits of each other share, unchanged, at least one of
+the segments that the shorter line is cut into.  So every line is found under
+the keys of its own segments, and looks under the keys of the few stretches that
+can line up with a segment of a shorter line.  Where lines meet, each is first
+compared with the most frequent one; only lines that are not connected after
+that are compared pair by pair.  Where many lines share a segment, as in
+variants of one template, two of them are compared only if they also share one
+of their units that are rarest there.  Pairs are verified with a banded
+bit-parallel edit distance.
 
 Lines that are equal or linked form a class, of which only the first line in the
 corpus stays.
@@ -18,6 +20,7 @@ corpus stays.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
 
@@ -35,6 +38,8 @@ SHORT_WORDS = 12
 _ENDLESS = 2**31 - 1
 #: repeated lines that are broadcast, at most (three numbers each)
 BROADCAST_LINES = 1_000_000
+#: lines that share a segment are compared pair by pair up to this number
+CROWD = 32
 #: counters in which the units of a line are summed up
 _COUNTERS = 12
 
@@ -77,19 +82,58 @@ def _probes(edits: int, longer: int) -> list[list[int]]:
     ]
 
 
-def segment_keys(lines: DataFrame, name: str, classes: tuple[LengthClass, ...]) -> DataFrame:
-    """(id, key, own) for all stretches that a line's units in column ``name`` may share as a segment.
+def _end_probes(low: int, edits: int) -> list[list[int]]:
+    """The stretches in which a line may hold a segment of one that has ``low`` units or more.
 
-    ``own`` is how often the line occurs if it is a segment of its own, else 0.
+    Each is given by ``edits``, the segment's place in its line, its place here
+    and its length; places before 0 count from the end.  Segments lie side by
+    side at both ends of a line.  If the first ``edits // 2 + 1`` hold more than
+    ``edits // 2`` edits, the last ones, one for each edit left and one more, hold
+    fewer edits than there are segments.  On either side there is then an unchanged
+    segment with as many edits before it, seen from that end, as segments, and it
+    has moved by so many places at most.
     """
-    size = F.size(name)
+    length, first = low // (edits + 1), edits // 2 + 1
+    places = [(n, n * length) for n in range(first)] + [(n, -(n + 1) * length) for n in range(edits + 1 - first)]
+    return [[edits, place, place + move, length] for n, place in places for move in range(-n, n + 1)]
+
+
+def _by_size(size: Column, classes: tuple[LengthClass, ...], probes: Callable[[LengthClass], list[list[int]]]) -> Column:
+    """The probes of all classes in which a line of so many units can be the longer one of two; null if there are none."""
     edges = sorted({c.low for c in classes} | {min(c.high + c.longer, _ENDLESS) for c in classes})
-    probes = F.lit(None)
+    found = F.lit(None)
     for low, high in zip(edges[:-1], edges[1:], strict=True):
-        wanted = [p for c in classes if c.low <= low < c.high + c.longer for p in _probes(c.edits, c.longer)]
-        probes = F.when((size >= low) & (size < high), F.lit(wanted)).otherwise(probes)
+        wanted = [p for c in classes if c.low <= low < c.high + c.longer for p in probes(c)]
+        found = F.when((size >= low) & (size < high), F.lit(wanted)).otherwise(found)
+    return found
+
+
+def word_keys(lines: DataFrame) -> DataFrame:
+    """(id, key, own, by_word) for all stretches that a line's words may share as a segment; ``own`` as in ``character_keys``."""
+    size = F.size("words")
+    rows = lines.where(size >= LONG_WORDS).select(
+        "id", "n", "words", F.explode(_by_size(size, WORD_CLASSES, lambda c: _end_probes(c.low, c.edits))).alias("p")
+    )
+    edits, place, start, length = (F.get("p", F.lit(i)) for i in range(4))
+    stretch = F.slice("words", F.when(place < 0, start).otherwise(start + 1), length)
+    return rows.select(
+        "id", F.xxhash64(F.lit("words"), edits, place, stretch).alias("key"),
+        F.when((place == start) & (edits == edits_allowed(size, WORD_CLASSES)), F.col("n")).otherwise(0).alias("own"),
+        F.lit(True).alias("by_word"),
+    )
+
+
+def character_keys(lines: DataFrame) -> DataFrame:
+    """(id, key, own, by_word) for all stretches that a line's characters may share as a segment.
+
+    ``own`` is how often the line occurs if it is a segment of its own, else 0.
+    """
+    name, classes = "characters", CHARACTER_CLASSES
+    size = F.size(name)
     # one row for each stretch first: its key is then plain arithmetic on columns
-    rows = lines.where(size >= edges[0]).select("id", "n", name, F.explode(probes).alias("p"))
+    rows = lines.where(size >= classes[0].low).select(
+        "id", "n", name, F.explode(_by_size(size, classes, lambda c: _probes(c.edits, c.longer))).alias("p")
+    )
     less, number, move, edits = (F.get("p", F.lit(i)) for i in range(4))
     rows = rows.select("id", "n", name, (size - less).alias("other"), number.alias("number"), move.alias("move"), (edits + 1).alias("parts"))
     length, longer = F.floor(F.col("other") / F.col("parts")).cast("int"), F.col("other") % F.col("parts")
@@ -99,6 +143,7 @@ def segment_keys(lines: DataFrame, name: str, classes: tuple[LengthClass, ...])
     return rows.where(edits_allowed(F.col("other"), classes) + 1 == F.col("parts")).select(
         "id", F.xxhash64(F.lit(name), "number", "other", stretch).alias("key"),
         F.when((F.col("other") == size) & (F.col("move") == 0), F.col("n")).otherwise(0).alias("own"),
+        F.lit(False).alias("by_word"),
     )
 
 
@@ -171,7 +216,11 @@ def _near(x: Column, y: Column, classes: tuple[LengthClass, ...]) -> Column:
 
 def unit_counts(units: Column) -> Column:
     """How many units fall to each of twelve counters, modulo 32, packed into one long."""
-    counts = [F.size(F.filter(units, lambda u, i=i: F.pmod(u, F.lit(_COUNTERS)) == i)) % 32 for i in range(_COUNTERS)]
+
+    def count(i: int) -> Column:
+        return F.size(F.filter(units, lambda u: F.pmod(u, F.lit(_COUNTERS)) == i)) % 32
+
+    counts = [count(i) for i in range(_COUNTERS)]
     return reduce(Column.__add__, (F.shiftleft(n.cast("long"), 5 * i) for i, n in enumerate(counts)))
 
 
@@ -194,45 +243,85 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(by_word | by_character).select("a", "b")
 
 
+def _apart(rows: DataFrame, *group: str) -> DataFrame:
+    """The ``rows`` (id, root, ...) of each ``group`` in which several roots meet, with its ``crowd`` and most common root, ``main``."""
+    same = Window.partitionBy(*group)
+    mixed = rows.select(
+        "*", F.count("*").over(same).alias("crowd"), F.min("root").over(same).alias("low"), F.max("root").over(same).alias("high")
+    ).where("low <> high")
+    counted = mixed.withColumn("kin", F.count("*").over(Window.partitionBy(*group, "root")))
+    return counted.withColumn("main", F.max(F.struct("kin", "root")).over(same)["root"]).drop("low", "high", "kin")
+
+
+def _pairs(rows: DataFrame, *group: str) -> DataFrame:
+    """Pairs (a, b) of lines with different roots in a ``group`` whose counters allow them to be nearly equal.
+
+    Of two such lines one is not of the main root, so lines of that root never meet each other.
+    """
+    a, b = (
+        rows.select(*group, "by_word", "main", *(F.col(c).alias(f"{c}_{n}") for c in ("id", "own", "root", "size", "counts"))) for n in "ab"
+    )
+    b = b.drop("by_word", "main")
+    short = F.least("size_a", "size_b")
+    edits = F.when(F.col("by_word"), edits_allowed(short, WORD_CLASSES)).otherwise(edits_allowed(short, CHARACTER_CLASSES))
+    alike = (F.abs(F.col("size_a") - F.col("size_b")) <= edits) & counts_allow(F.col("counts_a"), F.col("counts_b"), edits)
+    met = a.where("root_a <> main").join(b, list(group)).where((F.col("root_a") != F.col("root_b")) & F.expr("own_a > 0 OR own_b > 0") & alike)
+    return met.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
+
+
+def _with_rare_units(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """``rows`` (key, id, ...) once for each ``unit`` that is among the rarest of its line under that key.
+
+    Of two lines within ``edits`` edits, each has at most so many units that the
+    other lacks.  So the rarest unit that they share is one of the ``edits + 1``
+    rarest of both.  A unit that a line repeats counts as another one each time.
+    """
+    held = texts.join(rows.select("id").distinct(), "id", "left_semi")
+    by_kind = [held.select("id", F.lit(c == "words").alias("by_word"), F.explode(c).alias("unit")) for c in ("words", "characters")]
+    times = by_kind[0].unionAll(by_kind[1]).groupBy("id", "by_word", "unit").count()
+    units = times.select("id", "by_word", "unit", F.explode(F.sequence(F.lit(1), F.col("count").cast("int"))).alias("time"))
+    units = units.select("id", "by_word", F.xxhash64("unit", "time").alias("unit"))
+    spread = rows.select("key", "id", "by_word", "size").join(units, ["id", "by_word"])
+    spread = spread.withColumn("lines", F.count("*").over(Window.partitionBy("key", "unit")))
+    rank = F.row_number().over(Window.partitionBy("key", "id").orderBy("lines", "unit"))
+    edits = F.when(F.col("by_word"), edits_allowed(F.col("size"), WORD_CLASSES)).otherwise(edits_allowed(F.col("size"), CHARACTER_CLASSES))
+    most = max(c.edits for c in WORD_CLASSES + CHARACTER_CLASSES) + 1
+    rare = spread.withColumn("rank", rank).where(F.col("rank") <= most).where(F.col("rank") <= edits + 1)
+    return rows.join(rare.select("key", "id", "unit"), ["key", "id"])
+
+
 def line_roots(lines: DataFrame) -> DataFrame:
     """(node, root) for the hashes of ``lines`` (line, place) that are connected to a smaller one by nearly equal lines."""
     lines = lines.select(F.xxhash64("line").alias("id"), F.xxhash64("place").alias("spot"), "line")
     repeated = stored(lines.groupBy("id").agg(F.count("*").alias("n"), F.min("spot").alias("first")).where("n > 1"), "repeated-lines")
     # a line that occurs more than once is taken from one place, so that texts need not move
     distinct = lines.join(broadcast_if_small(repeated, BROADCAST_LINES), "id", "left").where("first IS NULL OR spot = first")
-    distinct = with_units(distinct.select("id", F.coalesce("n", F.lit(1)).alias("n"), "line"))
-    keys = segment_keys(distinct, "words", WORD_CLASSES).unionAll(segment_keys(distinct, "characters", CHARACTER_CLASSES))
+    distinct = stored(with_units(distinct.select("id", F.coalesce("n", F.lit(1)).alias("n"), "line")).drop("line"), "line-units")
     same = Window.partitionBy("key")
-    met = keys.select(
-        "key", "id", "own", F.min("id").over(same).alias("low"), F.max("id").over(same).alias("high"),
+    met = word_keys(distinct).unionAll(character_keys(distinct)).select(
+        "key", "id", "own", "by_word", F.min("id").over(same).alias("low"), F.max("id").over(same).alias("high"),
         F.max(F.struct("own", "id")).over(same).alias("most"),
     ).where((F.col("low") != F.col("high")) & (F.col("most.own") > 0))
-    met = stored(met.select("key", "id", "own", F.col("most.id").alias("one")), "shared-segments")
+    # a line may hold one stretch in several places
+    met = met.groupBy("key", "id", "by_word", F.col("most.id").alias("one")).agg(F.max("own").alias("own"))
+    met = stored(met, "shared-segments")
     wanted = broadcast_if_small(stored(met.select("id").distinct(), "met-ids"))
-    texts = lines.select("id", "line").join(wanted, "id", "left_semi").distinct()
-    texts = stored(with_units(texts).drop("line"), "met-lines")
+    # lines with equal ids at equal places are the same
+    texts = stored(distinct.drop("n").join(wanted, "id", "left_semi").dropDuplicates(["id"]), "met-lines")
 
     first = met.where(F.col("id") != F.col("one")).select(F.least("id", "one").alias("a"), F.greatest("id", "one").alias("b")).distinct()
     links = stored(_verified(first, texts), "line-links")
     roots = broadcast_if_small(components(links).withColumnRenamed("node", "id"))
-    rooted = met.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    apart = stored(
-        rooted.withColumn("low", F.min("root").over(same)).withColumn("high", F.max("root").over(same))
-        .where("low <> high").select("key", "id", "own", "root"),
-        "lines-apart",
-    )
-    units = ("words", "characters")
-    counts = texts.select("id", *(F.struct(F.size(c).alias("size"), unit_counts(F.col(c)).alias("counts")).alias(c) for c in units))
-    counted = apart.join(counts, "id")
-    a, b = (counted.select("key", *(F.col(c).alias(f"{c}_{n}") for c in ("id", "own", "root", *units))) for n in "ab")
-
-    def alike_by(name: str, classes: tuple[LengthClass, ...]) -> Column:
-        x, y = F.col(f"{name}_a"), F.col(f"{name}_b")
-        return counts_allow(x.getField("counts"), y.getField("counts"), edits_allowed(F.least(x.getField("size"), y.getField("size")), classes))
-
-    alike = alike_by("words", WORD_CLASSES) | alike_by("characters", CHARACTER_CLASSES)
-    rest = a.where("own_a > 0").join(b, (a["key"] == b["key"]) & (F.col("root_a") != F.col("root_b")) & alike)
-    rest = rest.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
+    rooted = met.drop("one").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    apart = stored(_apart(rooted, "key"), "lines-apart")
+    kinds = texts.join(apart.select("id").distinct(), "id", "left_semi").select(
+        "id", F.explode(F.array(F.struct(F.lit(True).alias("by_word"), F.col("words").alias("units")),
+                                F.struct(F.lit(False).alias("by_word"), F.col("characters").alias("units")))).alias("k")
+    ).select("id", "k.*").where("units IS NOT NULL")
+    counts = kinds.select("id", "by_word", F.size("units").alias("size"), unit_counts(F.col("units")).alias("counts"))
+    counted = stored(apart.join(counts, ["id", "by_word"]), "counted-lines")
+    crowded = _apart(_with_rare_units(counted.where(F.col("crowd") > CROWD), texts).drop("crowd", "main"), "key", "unit")
+    rest = _pairs(counted.where(F.col("crowd") <= CROWD), "key").unionAll(_pairs(crowded, "key", "unit")).distinct()
     return components(links.unionAll(_verified(rest, texts)))
 
 

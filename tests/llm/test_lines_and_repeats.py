@@ -50,8 +50,10 @@ def nearly_equal(a, b):
     return by_word or (max(len(x), len(y)) < 12 and distance(a, b) <= (2 if chars >= 20 else 1 if chars >= 10 else 0))
 
 
-def test_lines_match_brute_force(spark):
+@pytest.mark.parametrize("crowd", [line_dedup.CROWD, 1])
+def test_lines_match_brute_force(spark, monkeypatch, crowd):
     """Made-up lines, some of them edited copies of others."""
+    monkeypatch.setattr(line_dedup, "CROWD", crowd)
     rng = random.Random(3)
     lines = ["".join(rng.choices("abcde rst", k=rng.randrange(8, 60))) for _ in range(25)]
     lines += ["".join(rng.choices("ab  ", k=rng.randrange(20, 110))) for _ in range(25)]  # many words
@@ -156,6 +158,28 @@ def test_long_lines_with_added_words_are_copies(spark):
         assert kept == {1: " ".join(line), 2: ""}
 
 
+def test_units_are_counted_by_their_value(spark):
+    units = spark.range(1).select(F.array(*(F.lit(u).cast("long") for u in (0, 12, 5, -1, 24))).alias("units"))
+    assert units.select(line_dedup.unit_counts(F.col("units"))).first()[0] == 3 + (1 << 25) + (1 << 55)
+
+
+def test_variants_of_a_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    """Made-up lines: one template with six other words in each of 150 variants, and a copy of one variant with a word changed."""
+    rng = random.Random(7)
+    template = [f"w{i}" for i in range(60)]
+    texts = [" ".join(template)]
+    for n in range(150):
+        changed = set(rng.sample(range(60), 6))
+        texts.append(" ".join(f"new{n}-{i}" if i in changed else w for i, w in enumerate(template)))
+    near = texts[40].replace("w59", "other").replace("new39-59", "other")
+    compared, verified = [], line_dedup._verified
+    monkeypatch.setattr(line_dedup, "_verified", lambda pairs, lines: (compared.append(pairs.count()), verified(pairs, lines))[1])
+    docs = spark.createDataFrame(list(enumerate([*texts, near])), "doc_id long, text string")
+    got = dict(map(tuple, line_dedup.dedup_lines(docs).collect()))
+    assert got == {**dict(enumerate(texts)), 151: ""}
+    assert sum(compared) < 10 * len(texts)
+
+
 def test_few_large_rows_are_held_in_writing(spark):
     import os
     from urllib.parse import urlparse
