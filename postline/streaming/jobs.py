clean_and_count_stream: keep the decoded batch in a file, not in memory

Symptom: counting the words of a large batch spilled to disk, in both steps of the aggregation.
Evidence: the batch was cached twice, raw and decoded, and the caches took the memory of the counting tasks. Over 1,192,820 records (8 cores, 4000 MB heap) 847 MB were spilled.
Fix: the decoded batch is written once to a new folder in the checkpoint, each output reads the columns it needs, and the folder is removed when the batch is done.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1526 -> 1412 s, shuffle 3.85 -> 3.97 GB, spill 1.81 -> 0.00 GB, read 14.14 -> 6.83 GB, longest task 38 -> 26 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 6722 -> 5762 s, shuffle 21.04 -> 22.53 GB, spill 11.76 -> 1.79 GB, read 70.76 -> 39.12 GB, longest task 54 -> 30 s, peak JVM execution memory of a task 913 -> 805 MB; with hot keys, at 1 GB of input CPU 1398 -> 1370 s, shuffle 3.85 -> 3.97 GB, spill 1.81 -> 0.00 GB, read 14.14 -> 6.83 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -34,7 +34,7 @@ from postline.operators.text import render_records, tokenize
 from postline.sources.envelope import decode_envelope
 from postline.sources.readers import select_topics
 from postline.streaming.panes import OpenPanes, count_panes, land_panes, read_panes
-from postline.streaming.sinks import BatchFunction, write_batch
+from postline.streaming.sinks import BatchFunction, stored, write_batch
 
 AVAILABLE_NOW = "available-now"
 LIVE_TRIGGER = "1 second"
@@ -409,19 +409,15 @@ def start_clean_and_count(
     pane_s = parse_seconds(pane)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = spread(batch, spread_to).persist()
-        decoded = decode_posts(batch).persist()
-        try:
+        # in a file, as a batch kept in memory takes the room in which its words are counted
+        with stored(decode_posts(spread(batch, spread_to)), f"{checkpoint.rstrip('/')}/decoded") as decoded:
             posts = clean_decoded(decoded, lang=lang, on_invalid=on_invalid).select(*POST_COLUMNS)
             write_batch(posts, clean_path, batch_id)
             write_batch(rejected(decoded).select(*DEAD_LETTER_COLUMNS), dead_letter_path, batch_id)
             if accounts_path is not None:
                 write_batch(record_accounts(decoded, lang), accounts_path, batch_id)
-            words = tokenize(batch, "value", ["timestamp"])
+            words = tokenize(decoded, "value", ["timestamp"])
             land_panes(count_panes(words, pane_s), _panes_path(checkpoint), batch_id, taken)
-        finally:
-            decoded.unpersist()
-            batch.unpersist()
 
     return start_for_each_batch(observe_ingest(records), write, checkpoint, trigger=trigger, name=name)
 

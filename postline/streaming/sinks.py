@@ -14,9 +14,11 @@ with Spark sees every batch once, with both ids as partition columns.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 BatchFunction = Callable[[DataFrame, int], None]
 
@@ -27,6 +29,12 @@ BATCH_COLUMN = "batch_id"
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def batch_path(path: str, batch_id: int) -> str:
     """The sub-folder owned by one micro-batch."""
     return f"{path.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}"
@@ -43,6 +51,23 @@ def write_batch(frame: DataFrame, path: str, batch_id: int, file_format: str = "
     frame.write.mode("overwrite").format(file_format).save(batch_path(stream_path(frame, path), batch_id))
 
 
+@contextmanager
+def stored(frame: DataFrame, path: str) -> Iterator[DataFrame]:
+    """Compute ``frame`` once, into a new folder in ``path`` that is removed at the end.
+
+    For frames with several readers: each reads only the columns it needs, and
+    none of the executors' memory is taken meanwhile.
+    """
+    spark = frame.sparkSession
+    folder = f"{path}/{uuid.uuid4().hex}"
+    try:
+        frame.write.parquet(folder)
+        yield spark.read.schema(frame.schema).parquet(folder)
+    finally:
+        made, files = hadoop_path(spark, folder)
+        files.delete(made, True)
+
+
 def idempotent_writer(path: str, file_format: str = "parquet") -> BatchFunction:
     """A ``foreachBatch`` function writing each batch to its own folder."""
 

@@ -110,6 +110,25 @@ def test_one_read_job_matches_batch_results(spark, request, which, tmp_path):
     assert bag(spark_rows(read(windows), ["window_end", "word", "n"])) == expected
 
 
+def test_one_read_job_leaves_memory_to_the_word_counts(spark, sf_small, tmp_path, monkeypatch):
+    """The decoded batch takes no memory while its words are counted, and its files go with the batch."""
+    from postline.streaming import jobs
+
+    kept, land_panes = [], jobs.land_panes
+
+    def land(*args):
+        kept.append((len(spark.sparkContext._jsc.sc().getRDDStorageInfo()), len(list(decoded.iterdir()))))
+        land_panes(*args)
+
+    monkeypatch.setattr(jobs, "land_panes", land)
+    source = read_record_stream(spark, sf_small, file_glob="feed_records.parquet")
+    posts, dead, ckpt = (str(tmp_path / p) for p in ("posts", "dead", "checkpoint"))
+    decoded = tmp_path / "checkpoint" / "decoded"
+    finish(start_clean_and_count(source, posts, dead, ckpt, trigger=AVAILABLE_NOW))
+    assert kept == [(0, 1)]
+    assert list(decoded.glob("[!.]*")) == []
+
+
 def test_window_state_over_many_batches_matches_spark(spark, sf_small, tmp_path):
     """Feed the table in four time-ordered batches to both window implementations."""
     records = feed_records(spark, sf_small)
