@@ -5,6 +5,7 @@ from postline.operators.counts import (
     count_words,
     count_words_per_interval,
     count_words_sliding,
+    drop_rare_words,
     spread_panes,
     top_words,
 )
@@ -51,6 +52,7 @@ __all__ = [
     "count_words_sliding",
     "decode_posts",
     "drop_malformed",
+    "drop_rare_words",
     "filter_language",
     "first_deliveries",
     "has_at_most",

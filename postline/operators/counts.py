window_preview_stream: leave rare words out before ranking

Symptom: ranking the words of closed windows spilled to disk, more with every record.
Evidence: each task sorted all words of all windows to find ten for each window. Over 596,410 records on three small executors, 1021 MB were spilled.
Fix: pane counts give a count that at least ten words of a window reach; smaller counts are left out before the sort. These bounds, one for each window at most, are sent to every task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1073 -> 856 s, shuffle 3.98 -> 3.99 GB, spill 6.31 -> 0.00 GB, read 4.76 -> 4.76 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 1845 -> 872 MB; at 6 GB of input CPU 5042 -> 3724 s, shuffle 21.20 -> 21.14 GB, spill 52.60 -> 10.58 GB, read 25.20 -> 25.21 GB, longest task 36 -> 40 s, peak JVM execution memory of a task 1107 -> 1074 MB; with hot keys, at 1 GB of input CPU 1045 -> 805 s, shuffle 3.98 -> 3.99 GB, spill 6.05 -> 0.00 GB, read 4.76 -> 4.76 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 1845 -> 872 MB.

@@ -24,6 +24,9 @@ from postline.functions.time import interval_end, pane_end, parse_seconds, windo
 #: A block of time holds the windows of this many window lengths.
 BLOCK_WINDOWS = 36
 
+#: To find frequent words, the words of a pane are dealt to so many groups for each word that is looked for.
+GROUPS_PER_TOP_WORD = 4
+
 
 def count_messages(records: DataFrame, interval: str | int = "1 second", ts: str = "timestamp") -> DataFrame:
     """Records per interval of record time, before any parsing: ``window_end, n``."""
@@ -115,6 +118,29 @@ def spread_panes(panes: DataFrame, length_s: int, slide_s: int) -> DataFrame:
     return spread.select("window_end", "word", total.alias("n"))
 
 
+def drop_rare_words(windows: DataFrame, panes: DataFrame, n: int, length_s: int, slide_s: int) -> DataFrame:
+    """Remove window counts too small to be among the ``n`` greatest of their window.
+
+    ``windows`` are made from ``panes``, as :func:`spread_panes` does.  Most words
+    are rare, so :func:`top_words` then sorts few rows instead of every window's
+    words.
+
+    The words of a pane are dealt to groups.  The greatest counts of two groups
+    belong to different words, so at least ``n`` words reach the ``n``-th greatest
+    of them, in each window over the pane.  There is one such bound per window at
+    most, small enough to be sent to every task.
+    """
+    group = F.pmod(F.xxhash64("word"), F.lit(n * GROUPS_PER_TOP_WORD)).alias("group")
+    greatest = panes.groupBy("pane_end", group).agg(F.max("n").alias("bound"))
+    order = Window.partitionBy("pane_end").orderBy(F.col("bound").desc())
+    reached = greatest.withColumn("rank", F.row_number().over(order)).where(F.col("rank") == n)
+    ends = F.sequence("pane_end", F.col("pane_end") + F.lit(length_s - slide_s), F.lit(slide_s).cast("bigint"))
+    bounds = reached.select("bound", F.explode(ends).alias("window_end")).groupBy("window_end").agg(F.max("bound").alias("bound"))
+    # a window of few words has no bound and keeps them all
+    joined = windows.join(F.broadcast(bounds), "window_end", "left")
+    return joined.where(F.col("bound").isNull() | (F.col("n") >= F.col("bound"))).drop("bound")
+
+
 def top_words(counts: DataFrame, n: int = 10, by: str = "window_end") -> DataFrame:
     """The ``n`` most frequent words of each ``by`` group, with ``rank`` 1..n.
 

@@ -516,7 +516,8 @@ def start_landed_windows(
     """
     if top is not None and changes:
         raise ValueError("counts of open windows are partial and cannot be ranked")
-    state = OpenPanes(f"{checkpoint.rstrip('/')}/open_panes", parse_seconds(length), parse_seconds(slide), parse_seconds(delay))
+    state = OpenPanes(
+        f"{checkpoint.rstrip('/')}/open_panes", parse_seconds(length), parse_seconds(slide), parse_seconds(delay), top)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         state.add(batch, batch_id, lambda windows: write_batch(

@@ -384,3 +384,29 @@ def test_landed_changes_end_at_the_whole_counts(spark, tmp_path):
     assert second == {e: {"a": 4 if e <= 100 else 2 if e <= 110 else 1, "c": 1} for e in range(60, 151, 10)}
     last = _by_window(spark_rows(latest_updates(written)))
     assert last[10] == {"a": 2, "b": 1} and last[100] == {"a": 4, "b": 1, "c": 1}
+
+
+def test_landed_preview_sorts_frequent_words_only(spark, tmp_path, monkeypatch):
+    """Windows over several batches keep their ten top words, and few others reach the ranking."""
+    from postline.streaming import jobs
+
+    ranked, top_words = [], jobs.top_words
+
+    def top(windows, n):
+        ranked.append(windows.count())
+        return top_words(windows, n)
+
+    monkeypatch.setattr(jobs, "top_words", top)
+    panes, landing = str(tmp_path / "panes"), str(tmp_path / "landing")
+    common = " ".join(f"c{i} " * (2 + i % 3) for i in range(20))
+    for run in range(2):
+        # made-up payloads: twenty words that each of them repeats, and forty of its own
+        rows = [(t, common + " ".join(f"r{t}-{i}" for i in range(40))) for t in range(200 * run, 200 * run + 200, 5)]
+        _land(spark, landing, rows, run)
+        finish(start_pane_counts(read_record_stream(spark, landing), panes, trigger=AVAILABLE_NOW))
+        finish(start_landed_windows(spark, panes, f"{tmp_path}/all", f"{tmp_path}/ckpt_all", trigger=AVAILABLE_NOW))
+        finish(start_landed_windows(spark, panes, f"{tmp_path}/top", f"{tmp_path}/ckpt_top", top=10, trigger=AVAILABLE_NOW))
+    windows = drop_batch_column(spark.read.parquet(f"{tmp_path}/all"))
+    preview = drop_batch_column(spark.read.parquet(f"{tmp_path}/top"))
+    assert bag(spark_rows(preview)) == bag(spark_rows(top_words(windows, 10))) and preview.count()
+    assert sum(ranked) < windows.count() / 2
