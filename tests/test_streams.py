@@ -410,3 +410,22 @@ def test_landed_preview_sorts_frequent_words_only(spark, tmp_path, monkeypatch):
     preview = drop_batch_column(spark.read.parquet(f"{tmp_path}/top"))
     assert bag(spark_rows(preview)) == bag(spark_rows(top_words(windows, 10))) and preview.count()
     assert sum(ranked) < windows.count() / 2
+
+
+def test_newest_record_time_is_noted_when_counts_are_landed(spark, tmp_path, monkeypatch):
+    """Windows close by it, so the landed counts are not read just to find it."""
+    from postline.streaming.panes import OpenPanes
+
+    noted, watermark = [], OpenPanes._watermark
+
+    def mark(state, panes, newest=None):
+        noted.append(newest)
+        return watermark(state, panes, newest)
+
+    monkeypatch.setattr(OpenPanes, "_watermark", mark)
+    landing, panes = str(tmp_path / "landing"), str(tmp_path / "panes")
+    _land(spark, landing, RUNS[0], 0)
+    finish(start_pane_counts(read_record_stream(spark, landing), panes, trigger=AVAILABLE_NOW))
+    finish(start_landed_windows(spark, panes, f"{tmp_path}/out", f"{tmp_path}/ckpt", trigger=AVAILABLE_NOW))
+    assert noted == [int((BASE.timestamp() + 12) * 1_000_000)]
+    assert _by_window(spark_rows(drop_batch_column(spark.read.parquet(f"{tmp_path}/out")))) == EMITTED[0]
